@@ -222,7 +222,7 @@ def _score_groups(scores: DataFrame, buckets: int) -> DataFrame:
         F.sum("is_class").cast("long").alias("pos"),
         F.sum(1 - F.col("is_class")).cast("long").alias("neg"),
     )
-    disc = QuantileDiscretizer(numBuckets=buckets, inputCol="score", outputCol="bucket", relativeError=1e-3)
+    disc = QuantileDiscretizer(numBuckets=max(2, buckets), inputCol="score", outputCol="bucket", relativeError=1e-3)
     return disc.fit(groups).transform(groups).withColumn("bucket", F.col("bucket").cast("int"))
 
 

@@ -27,12 +27,23 @@ from tickframe.sources.tables import BAR_FIELDS, BARS_SCHEMA, nan_to_null
 PANEL_STATE_COLUMNS = ["date", "ticker", "adj_close", "download_id", "fetched_at"]
 
 
-def read_bar_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """Raw bar rows of the Parquet files in ``source_dir`` as a stream, NaN read as NULL."""
+def read_bar_stream(
+    spark: SparkSession,
+    source_dir: str,
+    file_glob: str = "*.parquet",
+    files_per_trigger: int = 1,
+    recursive: bool = False,
+) -> DataFrame:
+    """Raw bar rows of the Parquet files in ``source_dir`` as a stream, NaN read as NULL.
+
+    ``recursive`` also picks up files in subfolders (for example one folder
+    per delivered batch).
+    """
     stream = (
         spark.readStream.schema(BARS_SCHEMA)
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", str(recursive).lower())
         .parquet(source_dir)
     )
     return nan_to_null(stream, BAR_FIELDS)
