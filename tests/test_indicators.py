@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -114,13 +115,82 @@ def test_result_ignores_input_order_and_partitioning(spark):
     pd.testing.assert_frame_equal(base, other)
 
 
-def test_feature_plan_has_one_exchange_after_dedup(spark, small_tables):
+def test_feature_plan_windows_share_one_piece_exchange(spark, small_tables):
     from tickframe.plans import inputs
 
-    bars = inputs.bars(spark, small_tables)
-    prices = panel.latest_prices(bars)
+    prices = panel.latest_prices(inputs.bars(spark, small_tables))
     plan = indicators.engineer_features(prices)._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # One exchange for the (date, ticker) deduplication, one on ticker for all indicators.
-    assert len(exchanges) == 2
-    assert any("hashpartitioning(ticker" in line for line in exchanges)
+    # Every exchange of price rows is keyed by more than the ticker alone: the
+    # deduplication by (date, ticker), the numbering by (ticker, block) and the
+    # windows and averages by (ticker, piece).
+    assert any("hashpartitioning(ticker" in line and "_piece" in line for line in exchanges)
+    # Windows over price rows run per (ticker, piece) or per (ticker, block);
+    # only the running total over the per-block counts is keyed by ticker alone.
+    specs = re.findall(r"(\w+)\((\w+)#\d+\) windowspecdefinition\(ticker#\d+, (\w+)#", plan)
+    specs += [("row_number", "", key) for key in re.findall(r"row_number\(\) windowspecdefinition\(ticker#\d+, (\w+)#", plan)]
+    assert specs
+    for fn, arg, second_key in specs:
+        assert second_key in ("_piece", "_blk") or (fn, arg) == ("sum", "_n"), (fn, arg, second_key)
+
+
+def gappy_series(spark, seed, n, ticker):
+    """Prices on irregular dates: runs of days, then gaps of up to five years."""
+    rng = np.random.default_rng(seed)
+    steps = np.where(rng.random(n) < 0.02, rng.integers(200, 1800, n), 1)
+    days = np.cumsum(steps)
+    prices = 100 + rng.normal(size=n).cumsum()
+    rows = [(D0 + dt.timedelta(days=int(d)), ticker, float(p)) for d, p in zip(days, prices)]
+    return spark.createDataFrame(rows, "date date, ticker string, adj_close double")
+
+
+def frame(df, keys=("ticker", "date")):
+    return df.toPandas().sort_values(list(keys)).reset_index(drop=True)
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 7, 50])
+def test_small_pieces_give_whole_history_results(spark, chunk_rows):
+    df = gappy_series(spark, 1, 400, "A").unionByName(gappy_series(spark, 2, 130, "B")).unionByName(
+        series(spark, [5.0], "C")
+    )
+    whole = frame(indicators.engineer_features(df, chunk_rows=10_000))
+    cut = frame(indicators.engineer_features(df, chunk_rows=chunk_rows))
+    pd.testing.assert_frame_equal(whole, cut, check_exact=False, rtol=1e-9, atol=1e-9)
+
+
+def test_small_pieces_match_one_pandas_pass(spark):
+    df = gappy_series(spark, 4, 300, "A")
+    out = frame(indicators.macd(df, (2, 4, 3), chunk_rows=5))
+    out = out.merge(frame(indicators.ema(df, 4, chunk_rows=3)), on=["date", "ticker", "adj_close"])
+    x = out["adj_close"].to_numpy()
+    line = indicators.ema_values(x, 2) - indicators.ema_values(x, 4)
+    np.testing.assert_allclose(out["macd"], line, rtol=1e-9, atol=1e-9)
+    np.testing.assert_allclose(out["macd_signal"], indicators.ema_values(line, 3), rtol=1e-9, atol=1e-9)
+    np.testing.assert_allclose(out["ema_4"], indicators.ema_values(x, 4), rtol=1e-9, atol=1e-9)
+
+
+def test_window_operators_cross_piece_edges(spark):
+    df = gappy_series(spark, 9, 260, "A").unionByName(gappy_series(spark, 10, 90, "B"))
+    pdf = frame(df)
+    grouped = pdf.groupby("ticker")["adj_close"]
+    returns = frame(indicators.simple_returns(df, (1, 20, 120)))
+    for h in (1, 20, 120):
+        expected = pdf["adj_close"] / grouped.shift(h) - 1
+        np.testing.assert_allclose(returns[f"ret_{h}d"], expected, rtol=1e-12)
+    stats = frame(indicators.rolling_stats(df, 20))
+    np.testing.assert_allclose(stats["mean_20"], grouped.transform(lambda s: s.rolling(20).mean()), rtol=1e-9)
+    np.testing.assert_allclose(stats["std_20"], grouped.transform(lambda s: s.rolling(20).std()), rtol=1e-9)
+    ret1 = pdf["adj_close"] / grouped.shift(1) - 1
+    vol = frame(indicators.rolling_volatility(df, (10, 60)))
+    for n in (10, 60):
+        expected = ret1.groupby(pdf["ticker"]).transform(lambda s: s.rolling(n).std())
+        np.testing.assert_allclose(vol[f"vol_{n}d"], expected, rtol=1e-9)
+    change = frame(indicators.price_change(df))
+    np.testing.assert_allclose(change["change"], pdf["adj_close"] - grouped.shift(1), rtol=1e-12)
+
+
+def test_positions_follow_date_order_across_blocks(spark):
+    df = gappy_series(spark, 12, 500, "A").unionByName(gappy_series(spark, 13, 40, "B"))
+    numbered = frame(indicators.number_rows(df, block_days=30))
+    expected = numbered.groupby("ticker").cumcount()
+    assert numbered["_pos"].tolist() == expected.tolist()

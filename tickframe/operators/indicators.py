@@ -1,19 +1,31 @@
 """Technical indicators over a long price panel ``(date, ticker, adj_close)``.
 
 All indicators run per ticker in date order and count rows, not calendar days.
-Returns, volatilities and RSI are native window expressions over
-``Window.partitionBy(ticker).orderBy(date)``; Catalyst evaluates windows with the
-same partitioning and ordering in one sort.
+
+No ticker's history has to fit in one task. Each history is numbered in date
+order and cut into pieces of ``CHUNK_ROWS`` consecutive rows. Every piece also
+gets copies of the rows just before it, as many as the deepest look-back of
+the indicator (120 rows for the feature table). Returns, volatilities and RSI
+are native window expressions over ``Window.partitionBy(ticker,
+piece).orderBy(position)``, so every row of a piece sees exactly the history
+it would see in one whole-ticker window, while a ticker with a third of all
+rows is spread over many tasks.
+
+The positions come from a count per (ticker, block of calendar days), a
+running total over those counts (one row per block, so a small table) and a
+``row_number`` inside each block. That adds one exchange on (ticker, block)
+before the exchange on (ticker, piece) that all windows share.
 
 The exponential averages behind MACD are recursive: every earlier price keeps a
-weight, so no bounded window frame is exact. They are computed in one linear
-pass per ticker with ``groupBy(ticker).applyInPandas``. A group is one
-ticker's price history, which holds at most one row per trading day (the panel
-is deduplicated by (date, ticker) first), so its size is bounded by the
-calendar, not by the data volume. The window expressions run first and
-hash-partition by ticker; the pandas step groups by that same attribute and
-reuses the partitioning, so the whole indicator table costs one exchange on
-ticker.
+weight. They are linear recurrences, so a piece can be averaged on its own and
+corrected afterwards. The last local averages of each full piece are weighted
+sums of its prices (one native aggregate). A scan over those sums, one short
+row per piece, gives each piece the true values carried in from the pieces
+before it. One ``applyInPandas`` pass per piece (at most ``CHUNK_ROWS`` rows)
+then averages the piece and adds the decayed carry to every row:
+``e[t] = local[t] + c^(t+1) * (carry - x[0])`` for ``c = 1 - 2 / (span + 1)``.
+A ticker's first piece needs no correction, so a short history is averaged
+exactly as one pandas pass over it would be.
 """
 
 from __future__ import annotations
@@ -40,12 +52,24 @@ FEATURE_COLUMNS = (
 )
 INDICATOR_COLUMNS = FEATURE_COLUMNS[3:]
 
+# Rows per piece of a ticker's history; a piece is one window partition and
+# one pandas group, so this bounds the memory of any single task.
+CHUNK_ROWS = 2048
+# Calendar days per numbering block; the running total of row counts runs
+# over one row per (ticker, block).
+BLOCK_DAYS = 1024
+
+POS = "_pos"
+PIECE = "_piece"
+OWN = "_own"
+
 
-def series_window(by: str = "ticker", order: str = "date") -> Window:
-    return Window.partitionBy(by).orderBy(order)
+def series_window(by, order: str = "date") -> Window:
+    keys = [by] if isinstance(by, str) else list(by)
+    return Window.partitionBy(*keys).orderBy(order)
 
 
-def trailing(by: str, order: str, n: int) -> Window:
+def trailing(by, order: str, n: int) -> Window:
     """The current row and the ``n - 1`` rows before it."""
     return series_window(by, order).rowsBetween(1 - n, 0)
 
@@ -55,6 +79,96 @@ def full_window_agg(agg, x: Column, frame: Window, n: int) -> Column:
     return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
 
 
+def number_rows(df: DataFrame, by: str = "ticker", order: str = "date", block_days: int = BLOCK_DAYS) -> DataFrame:
+    """Add ``_pos``, the 0-based position of each row in its ticker's date order.
+
+    ``df`` holds at most one row per (ticker, date). Rows are counted per
+    (ticker, block of ``block_days`` days); a running total over those counts
+    gives each block its first position, and ``row_number`` inside the block
+    adds the rest. No step holds a whole ticker's rows.
+    """
+    keyed = df.withColumn("_blk", F.floor(F.unix_date(F.col(order)) / F.lit(block_days)))
+    counts = keyed.groupBy(by, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(by, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy(by, "_blk").orderBy(order)
+    return (
+        keyed.join(starts, [by, "_blk"])
+        .withColumn(POS, F.col("_start") + F.row_number().over(inside) - F.lit(1))
+        .drop("_blk", "_start")
+    )
+
+
+def with_history(
+    df: DataFrame,
+    history: int,
+    by: str = "ticker",
+    order: str = "date",
+    chunk_rows: int = CHUNK_ROWS,
+    ahead: int = 0,
+) -> DataFrame:
+    """Cut each ticker's rows into pieces and copy ``history`` earlier rows into each.
+
+    Adds ``_pos``, ``_piece`` (``_pos div chunk_rows`` for the row's own piece)
+    and ``_own`` (false on the copies). A row goes to its own piece, to every
+    later piece whose first ``history`` look-back rows include it and to every
+    earlier piece whose last ``ahead`` rows look forward to it.
+    """
+    numbered = number_rows(df, by, order)
+    home = F.floor(F.col(POS) / F.lit(chunk_rows))
+    first = F.floor(F.greatest(F.col(POS) - F.lit(ahead), F.lit(0)) / F.lit(chunk_rows))
+    last = F.floor((F.col(POS) + F.lit(history)) / F.lit(chunk_rows))
+    return (
+        numbered.withColumn("_home", home)
+        .withColumn(PIECE, F.explode(F.sequence(first, last)))
+        .withColumn(OWN, F.col(PIECE) == F.col("_home"))
+        .drop("_home")
+    )
+
+
+def in_pieces(
+    df: DataFrame,
+    history: int,
+    step,
+    by: str = "ticker",
+    order: str = "date",
+    chunk_rows: int = CHUNK_ROWS,
+    ahead: int = 0,
+) -> DataFrame:
+    """Run ``step(pieces, keys, position)`` on the pieces and keep each row once.
+
+    ``step`` builds window columns over ``Window.partitionBy(*keys)
+    .orderBy(position)`` reaching back at most ``history`` rows and forward at
+    most ``ahead`` rows. The result still carries ``_pos`` and ``_piece``.
+    """
+    pieces = with_history(df, history, by, order, chunk_rows, ahead)
+    return step(pieces, [by, PIECE], POS).where(F.col(OWN)).drop(OWN)
+
+
+def _return_columns(price: str, horizons, keys, pos) -> dict[str, Column]:
+    w = series_window(keys, pos)
+    return {f"ret_{h}d": simple_return(price, F.lag(price, h).over(w)) for h in horizons}
+
+
+def _vol_columns(ret: str, windows, keys, pos) -> dict[str, Column]:
+    x = F.col(ret)
+    return {f"vol_{n}d": full_window_agg(F.stddev_samp, x, trailing(keys, pos, n), n) for n in windows}
+
+
+def _with_rsi(df: DataFrame, n: int, price: str, keys, pos) -> DataFrame:
+    d = F.col(price) - F.lag(price, 1).over(series_window(keys, pos))
+    staged = df.withColumn("_d", d).withColumns({"_gain": gain("_d"), "_loss": loss("_d")})
+    frame = trailing(keys, pos, n)
+    up = full_window_agg(F.avg, F.col("_gain"), frame, n)
+    down = full_window_agg(F.avg, F.col("_loss"), frame, n)
+    value = F.lit(100.0) * F.try_divide(up, up + down)
+    return staged.withColumn(f"rsi_{n}", value).drop("_d", "_gain", "_loss")
+
+
+def _done(df: DataFrame) -> DataFrame:
+    return df.drop(POS, PIECE)
+
+
 def simple_returns(
     df: DataFrame,
     horizons=RETURN_HORIZONS,
@@ -63,33 +177,44 @@ def simple_returns(
     order: str = "date",
 ) -> DataFrame:
     """``ret_{h}d = p[t] / p[t-h] - 1``; NULL for the first h rows and for a zero base."""
-    w = series_window(by, order)
-    return df.withColumns({f"ret_{h}d": simple_return(price, F.lag(price, h).over(w)) for h in horizons})
+    return _done(in_pieces(df, max(horizons), lambda d, k, p: d.withColumns(_return_columns(price, horizons, k, p)), by, order))
 
 
 def price_change(df: DataFrame, price: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
     """``change = p[t] - p[t-1]``; NULL on a ticker's first row."""
-    return df.withColumn("change", F.col(price) - F.lag(price, 1).over(series_window(by, order)))
+
+    def step(d, keys, pos):
+        return d.withColumn("change", F.col(price) - F.lag(price, 1).over(series_window(keys, pos)))
+
+    return _done(in_pieces(df, 1, step, by, order))
 
 
 def gain_loss(df: DataFrame, price: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
     """Gain and loss parts of the day-over-day change, NULL where the change is."""
-    d = F.col(price) - F.lag(price, 1).over(series_window(by, order))
-    return df.withColumn("_d", d).withColumns({"gain": gain("_d"), "loss": loss("_d")}).drop("_d")
+
+    def step(d, keys, pos):
+        change = F.col(price) - F.lag(price, 1).over(series_window(keys, pos))
+        return d.withColumn("_d", change).withColumns({"gain": gain("_d"), "loss": loss("_d")}).drop("_d")
+
+    return _done(in_pieces(df, 1, step, by, order))
 
 
 def rolling_stats(
     df: DataFrame, n: int = 20, value: str = "adj_close", by: str = "ticker", order: str = "date"
 ) -> DataFrame:
     """Trailing mean and sample deviation over ``n`` rows, NULL until all ``n`` exist."""
-    frame = trailing(by, order, n)
-    x = F.col(value)
-    return df.withColumns(
-        {
-            f"mean_{n}": full_window_agg(F.avg, x, frame, n),
-            f"std_{n}": full_window_agg(F.stddev_samp, x, frame, n),
-        }
-    )
+
+    def step(d, keys, pos):
+        frame = trailing(keys, pos, n)
+        x = F.col(value)
+        return d.withColumns(
+            {
+                f"mean_{n}": full_window_agg(F.avg, x, frame, n),
+                f"std_{n}": full_window_agg(F.stddev_samp, x, frame, n),
+            }
+        )
+
+    return _done(in_pieces(df, n - 1, step, by, order))
 
 
 def rolling_volatility(
@@ -104,10 +229,14 @@ def rolling_volatility(
 
     The one-day return is added first when ``df`` lacks it.
     """
-    if ret not in df.columns:
-        df = simple_returns(df, (1,), price, by, order)
-    x = F.col(ret)
-    return df.withColumns({f"vol_{n}d": full_window_agg(F.stddev_samp, x, trailing(by, order, n), n) for n in windows})
+    has_ret = ret in df.columns
+
+    def step(d, keys, pos):
+        if not has_ret:
+            d = d.withColumns(_return_columns(price, (1,), keys, pos))
+        return d.withColumns(_vol_columns(ret, windows, keys, pos))
+
+    return _done(in_pieces(df, max(windows) + 1, step, by, order))
 
 
 def rsi(
@@ -118,14 +247,7 @@ def rsi(
     ``rsi = 100 U / (U + D)``: 100 with only gains, 0 with only losses, NULL
     when flat and for a ticker's first ``n`` rows.
     """
-    w = series_window(by, order)
-    frame = trailing(by, order, n)
-    d = F.col(price) - F.lag(price, 1).over(w)
-    staged = df.withColumn("_d", d).withColumns({"_gain": gain("_d"), "_loss": loss("_d")})
-    up = full_window_agg(F.avg, F.col("_gain"), frame, n)
-    down = full_window_agg(F.avg, F.col("_loss"), frame, n)
-    value = F.lit(100.0) * F.try_divide(up, up + down)
-    return staged.withColumn(f"rsi_{n}", value).drop("_d", "_gain", "_loss")
+    return _done(in_pieces(df, n, lambda d, k, p: _with_rsi(d, n, price, k, p), by, order))
 
 
 def ema_values(x: np.ndarray, span: int) -> np.ndarray:
@@ -133,23 +255,204 @@ def ema_values(x: np.ndarray, span: int) -> np.ndarray:
     return pd.Series(x, dtype="float64").ewm(span=span, adjust=False).mean().to_numpy()
 
 
-def _ema_schema(df: DataFrame, extra: list[str]) -> T.StructType:
-    fields = list(df.schema.fields) + [T.StructField(c, T.DoubleType()) for c in extra]
-    return T.StructType(fields)
+def decay(span: int) -> float:
+    """``c = 1 - a``, the weight an exponential average keeps from its previous value."""
+    return 1.0 - 2.0 / (span + 1)
 
 
-def ema(
-    df: DataFrame, span: int = 26, value: str = "adj_close", by: str = "ticker", order: str = "date"
+def signal_gain(c: float, c_sig: float, k: np.ndarray) -> np.ndarray:
+    """``a_sig * sum_{j=0..k} c_sig^(k-j) c^(j+1)``: a unit carry of decay ``c`` as seen by the signal."""
+    a_sig = 1.0 - c_sig
+    if c == c_sig:
+        return a_sig * (k + 1) * c ** (k + 1)
+    return a_sig * c * (c_sig ** (k + 1) - c ** (k + 1)) / (c_sig - c)
+
+
+def _macd_local(x: np.ndarray, spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fast and slow averages and the signal of their difference, started on the piece's first row."""
+    fast, slow, signal = spans
+    yf, ys = ema_values(x, fast), ema_values(x, slow)
+    return yf, ys, ema_values(yf - ys, signal)
+
+
+def _macd_corrected(yf, ys, sl, k, d_f: float, d_s: float, s_p: float, spans):
+    """MACD line and signal at piece offsets ``k`` once the carried-in values are known.
+
+    ``d_f`` and ``d_s`` are the true fast and slow averages before the piece
+    minus its first price; ``s_p`` is the true signal before the piece.
+    """
+    cf, cs, cg = (decay(s) for s in spans)
+    line = yf - ys + cf ** (k + 1) * d_f - cs ** (k + 1) * d_s
+    sig = sl + cg ** (k + 1) * s_p + d_f * signal_gain(cf, cg, k) - d_s * signal_gain(cs, cg, k)
+    return line, sig
+
+
+def _geometric(c: float, c_sig: float, m: Column) -> Column:
+    """``sum_{t=0..m} c_sig^(m-t) c^t`` for a column ``m >= -1``."""
+    if c == c_sig:
+        return (m + 1) * F.pow(F.lit(c), m)
+    return (F.pow(F.lit(c_sig), m + 1) - F.pow(F.lit(c), m + 1)) / F.lit(c_sig - c)
+
+
+def _piece_ends(pieces: DataFrame, value: str, by: str, weights: dict[str, Column]) -> DataFrame:
+    """Row count, first value and weighted sums of ``value`` per (ticker, piece).
+
+    Every piece but a ticker's last holds exactly ``chunk_rows`` rows, and only
+    those pieces pass values on, so the last local averages of a piece are
+    fixed linear combinations of its values: plain sums that combine on the
+    map side.
+    """
+    x = F.col(value)
+    return (
+        pieces.where(F.col(OWN))
+        .groupBy(by, PIECE)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min_by(value, POS).alias("_x0"),
+            *(F.sum(x * w).alias(name) for name, w in weights.items()),
+        )
+    )
+
+
+def _offset(chunk_rows: int) -> tuple[Column, int]:
+    """Row offset inside the piece and the offset of a full piece's last row."""
+    return F.col(POS) - F.col(PIECE) * F.lit(chunk_rows), chunk_rows - 1
+
+
+def _ema_end_weight(c: float, chunk_rows: int) -> Column:
+    """Weight of each value in the last local average of a full piece."""
+    k, last = _offset(chunk_rows)
+    return F.when(k == 0, F.lit(c**last)).otherwise(F.lit(1.0 - c) * F.pow(F.lit(c), F.lit(last) - k))
+
+
+def _signal_end_weight(spans, chunk_rows: int) -> Column:
+    """Weight of each value in the last local signal of a full piece."""
+    cf, cs, cg = (decay(s) for s in spans)
+    ag = 1.0 - cg
+    k, last = _offset(chunk_rows)
+    m = F.lit(last) - k
+    first = F.lit(ag) * (F.lit(cf) * _geometric(cf, cg, F.lit(last - 1)) - F.lit(cs) * _geometric(cs, cg, F.lit(last - 1)))
+    rest = F.lit(ag) * (F.lit(1.0 - cf) * _geometric(cf, cg, m) - F.lit(1.0 - cs) * _geometric(cs, cg, m))
+    return F.when(k == 0, first).otherwise(rest)
+
+
+def _carry_schema(pieces: DataFrame, by: str, names: list[str]) -> T.StructType:
+    return T.StructType(
+        [pieces.schema[by], T.StructField(PIECE, T.LongType()), *(T.StructField(n, T.DoubleType()) for n in names)]
+    )
+
+
+def macd_carries(
+    pieces: DataFrame, spans=MACD_SPANS, value: str = "adj_close", by: str = "ticker", chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """``ema_{span}`` of ``value`` per ticker over its whole history; no warm-up gap."""
-    out = f"ema_{span}"
+    """Per (ticker, piece): what the pieces before it carry into its MACD.
+
+    A scan over one short row per piece, in piece order; the first piece of a
+    ticker carries nothing.
+    """
+    cf, cs, cg = (decay(s) for s in spans)
+    weights = {
+        "_yf": _ema_end_weight(cf, chunk_rows),
+        "_ys": _ema_end_weight(cs, chunk_rows),
+        "_sl": _signal_end_weight(spans, chunk_rows),
+    }
+    ends = _piece_ends(pieces, value, by, weights)
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(PIECE)
+        n = pdf["_n"].to_numpy(dtype="float64")
+        x0, yf_end, ys_end, sl_end = (pdf[c].to_numpy(dtype="float64") for c in ("_x0", "_yf", "_ys", "_sl"))
+        m = len(pdf)
+        d_f, d_s, s_p = np.zeros(m), np.zeros(m), np.zeros(m)
+        yf = ys = sg = 0.0
+        for i in range(m):
+            if i > 0:
+                d_f[i], d_s[i], s_p[i] = yf - x0[i], ys - x0[i], sg
+            yf = yf_end[i] + cf ** n[i] * d_f[i]
+            ys = ys_end[i] + cs ** n[i] * d_s[i]
+            k = n[i] - 1
+            sg = sl_end[i] + cg ** n[i] * s_p[i] + d_f[i] * signal_gain(cf, cg, k) - d_s[i] * signal_gain(cs, cg, k)
+        return pd.DataFrame({by: pdf[by].to_numpy(), PIECE: pdf[PIECE].to_numpy(), "_df": d_f, "_ds": d_s, "_sp": s_p})
+
+    return ends.groupBy(by).applyInPandas(scan, _carry_schema(pieces, by, ["_df", "_ds", "_sp"]))
+
+
+def apply_macd(rows: DataFrame, carries: DataFrame, spans=MACD_SPANS, value: str = "adj_close", by: str = "ticker"):
+    """Add ``macd`` and ``macd_signal`` to the rows of each piece, carries included.
+
+    ``rows`` holds each row once (no look-back copies); an ``_own`` column is dropped.
+    """
+    joined = rows.join(carries, [by, PIECE])
+    names = [c for c in rows.columns if c != OWN]
+    out_schema = T.StructType(
+        [rows.schema[c] for c in names]
+        + [T.StructField("macd", T.DoubleType()), T.StructField("macd_signal", T.DoubleType())]
+    )
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        pdf[out] = ema_values(pdf[value].to_numpy(), span)
-        return pdf
+    def per_piece(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(POS, kind="mergesort")
+        yf, ys, sl = _macd_local(pdf[value].to_numpy(dtype="float64"), spans)
+        k = np.arange(len(pdf), dtype="float64")
+        carry = (float(pdf["_df"].iloc[0]), float(pdf["_ds"].iloc[0]), float(pdf["_sp"].iloc[0]))
+        line, sig = _macd_corrected(yf, ys, sl, k, *carry, spans)
+        out = pdf[names].copy()
+        out["macd"], out["macd_signal"] = line, sig
+        return out
 
-    return df.groupBy(by).applyInPandas(per_series, _ema_schema(df, [out]))
+    return joined.groupBy(by, PIECE).applyInPandas(per_piece, out_schema)
+
+
+def ema_carries(
+    pieces: DataFrame, span: int, value: str = "adj_close", by: str = "ticker", chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Per (ticker, piece): the true average before the piece minus the piece's first value."""
+    c = decay(span)
+    ends = _piece_ends(pieces, value, by, {"_y": _ema_end_weight(c, chunk_rows)})
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(PIECE)
+        n = pdf["_n"].to_numpy(dtype="float64")
+        x0, y_end = pdf["_x0"].to_numpy(dtype="float64"), pdf["_y"].to_numpy(dtype="float64")
+        d = np.zeros(len(pdf))
+        y = 0.0
+        for i in range(len(pdf)):
+            if i > 0:
+                d[i] = y - x0[i]
+            y = y_end[i] + c ** n[i] * d[i]
+        return pd.DataFrame({by: pdf[by].to_numpy(), PIECE: pdf[PIECE].to_numpy(), "_d": d})
+
+    return ends.groupBy(by).applyInPandas(scan, _carry_schema(pieces, by, ["_d"]))
+
+
+def apply_ema(rows: DataFrame, carries: DataFrame, span: int, out: str, value: str = "adj_close", by: str = "ticker"):
+    c = decay(span)
+    joined = rows.join(carries, [by, PIECE])
+    names = [c for c in rows.columns if c != OWN]
+    out_schema = T.StructType([rows.schema[c] for c in names] + [T.StructField(out, T.DoubleType())])
+
+    def per_piece(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(POS, kind="mergesort")
+        k = np.arange(len(pdf), dtype="float64")
+        y = ema_values(pdf[value].to_numpy(dtype="float64"), span) + c ** (k + 1) * float(pdf["_d"].iloc[0])
+        result = pdf[names].copy()
+        result[out] = y
+        return result
+
+    return joined.groupBy(by, PIECE).applyInPandas(per_piece, out_schema)
+
+
+def ema(
+    df: DataFrame,
+    span: int = 26,
+    value: str = "adj_close",
+    by: str = "ticker",
+    order: str = "date",
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """``ema_{span}`` of ``value`` per ticker over its whole history; no warm-up gap."""
+    pieces = with_history(df, 0, by, order, chunk_rows)
+    carries = ema_carries(pieces, span, value, by, chunk_rows)
+    return _done(apply_ema(pieces, carries, span, f"ema_{span}", value, by))
 
 
 def macd(
@@ -158,36 +461,37 @@ def macd(
     value: str = "adj_close",
     by: str = "ticker",
     order: str = "date",
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """``macd = EMA_fast - EMA_slow`` and ``macd_signal = EMA_signal(macd)``, all in one pass.
+    """``macd = EMA_fast - EMA_slow`` and ``macd_signal = EMA_signal(macd)``.
 
     Both start at 0 on a ticker's first row and are never NULL.
     """
-    fast, slow, signal = spans
+    pieces = with_history(df, 0, by, order, chunk_rows)
+    carries = macd_carries(pieces, spans, value, by, chunk_rows)
+    return _done(apply_macd(pieces, carries, spans, value, by))
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        x = pdf[value].to_numpy(dtype="float64")
-        line = ema_values(x, fast) - ema_values(x, slow)
-        pdf["macd"] = line
-        pdf["macd_signal"] = ema_values(line, signal)
-        return pdf
 
-    return df.groupBy(by).applyInPandas(per_series, _ema_schema(df, ["macd", "macd_signal"]))
-
-
-def engineer_features(prices: DataFrame, price: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
+def engineer_features(
+    prices: DataFrame,
+    price: str = "adj_close",
+    by: str = "ticker",
+    order: str = "date",
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
     """All fourteen indicators for every price row, warm-up rows included.
 
-    ``prices`` must hold one row per (date, ticker). The window expressions
-    shuffle by ticker once; the MACD pass then groups by the same ticker
-    attribute and reuses that partitioning, so the table costs one exchange.
+    ``prices`` must hold one row per (date, ticker) with a price. After the
+    numbering, one exchange on (ticker, piece) serves every window and the
+    MACD passes.
     """
-    base = prices.select(order, by, price)
-    with_returns = simple_returns(base, RETURN_HORIZONS, price, by, order)
-    with_vol = rolling_volatility(with_returns, VOL_WINDOWS, "ret_1d", price, by, order)
-    with_rsi = rsi(with_vol, RSI_WINDOW, price, by, order)
-    return macd(with_rsi, value=price, by=by, order=order).select(*FEATURE_COLUMNS)
+    history = max(max(RETURN_HORIZONS), max(VOL_WINDOWS) + 1, RSI_WINDOW + 1)
+    pieces = with_history(prices.select(order, by, price), history, by, order, chunk_rows)
+    carries = macd_carries(pieces, MACD_SPANS, price, by, chunk_rows)
+    windowed = pieces.withColumns(_return_columns(price, RETURN_HORIZONS, [by, PIECE], POS))
+    windowed = windowed.withColumns(_vol_columns("ret_1d", VOL_WINDOWS, [by, PIECE], POS))
+    windowed = _with_rsi(windowed, RSI_WINDOW, price, [by, PIECE], POS).where(F.col(OWN)).drop(OWN)
+    return apply_macd(windowed, carries, MACD_SPANS, price, by).select(*FEATURE_COLUMNS)
 
 
 def complete_cases(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
