@@ -194,3 +194,20 @@ def test_positions_follow_date_order_across_blocks(spark):
     numbered = frame(indicators.number_rows(df, block_days=30))
     expected = numbered.groupby("ticker").cumcount()
     assert numbered["_pos"].tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("scan_rows", [1, 3, 4096])
+def test_affine_scan_matches_a_plain_loop(spark, scan_rows):
+    rng = np.random.default_rng(21)
+    a = np.array([[0.5, 0.0], [0.25, 0.9]])
+    rows = [(t, p, float(rng.normal()), float(rng.normal()), float(p)) for t, n in (("A", 11), ("B", 1), ("C", 7)) for p in range(n)]
+    steps = spark.createDataFrame(rows, "ticker string, _piece long, b0 double, b1 double, tag double")
+    got = frame(indicators.affine_scan(steps, "ticker", a, ["b0", "b1"], ["tag"], scan_rows), ("ticker", "_piece"))
+    expected = []
+    for ticker in ("A", "B", "C"):
+        state = np.zeros(2)
+        for _, p, b0, b1, _tag in (r for r in rows if r[0] == ticker):
+            expected.append((ticker, p, *state))
+            state = a @ state + np.array([b0, b1])
+    assert got["tag"].tolist() == got["_piece"].astype(float).tolist()
+    np.testing.assert_allclose(got[["_s0", "_s1"]].to_numpy(), np.array([e[2:] for e in expected]), rtol=1e-12, atol=1e-15)

@@ -55,6 +55,8 @@ INDICATOR_COLUMNS = FEATURE_COLUMNS[3:]
 # Rows per piece of a ticker's history; a piece is one window partition and
 # one pandas group, so this bounds the memory of any single task.
 CHUNK_ROWS = 2048
+# Pieces per run of the carry scan; a scan group holds one run.
+SCAN_ROWS = 4096
 # Calendar days per numbering block; the running total of row counts runs
 # over one row per (ticker, block).
 BLOCK_DAYS = 1024
@@ -295,7 +297,7 @@ def _geometric(c: float, c_sig: float, m: Column) -> Column:
 
 
 def _piece_ends(pieces: DataFrame, value: str, by: str, weights: dict[str, Column]) -> DataFrame:
-    """Row count, first value and weighted sums of ``value`` per (ticker, piece).
+    """First value and weighted sums of ``value`` per (ticker, piece).
 
     Every piece but a ticker's last holds exactly ``chunk_rows`` rows, and only
     those pieces pass values on, so the last local averages of a piece are
@@ -307,7 +309,6 @@ def _piece_ends(pieces: DataFrame, value: str, by: str, weights: dict[str, Colum
         pieces.where(F.col(OWN))
         .groupBy(by, PIECE)
         .agg(
-            F.count(F.lit(1)).alias("_n"),
             F.min_by(value, POS).alias("_x0"),
             *(F.sum(x * w).alias(name) for name, w in weights.items()),
         )
@@ -336,9 +337,118 @@ def _signal_end_weight(spans, chunk_rows: int) -> Column:
     return F.when(k == 0, first).otherwise(rest)
 
 
-def _carry_schema(pieces: DataFrame, by: str, names: list[str]) -> T.StructType:
-    return T.StructType(
-        [pieces.schema[by], T.StructField(PIECE, T.LongType()), *(T.StructField(n, T.DoubleType()) for n in names)]
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+def _key_starts(keys: list[np.ndarray], previous) -> tuple[np.ndarray, object]:
+    """Flags rows that start a new key run, given the last key of the batch before."""
+    n = len(keys[0])
+    new = np.zeros(n, dtype=bool)
+    if n:
+        new[0] = previous is None or any(k[0] != p for k, p in zip(keys, previous))
+        for k in keys:
+            new[1:] |= k[1:] != k[:-1]
+    last = tuple(k[-1] for k in keys) if n else previous
+    return new, last
+
+
+def affine_scan(
+    steps: DataFrame, by: str, a: np.ndarray, b_cols: list[str], keep: list[str], scan_rows: int = SCAN_ROWS
+) -> DataFrame:
+    """State before each piece of ``s[p] = a @ s[p-1] + b[p]`` with ``s[-1] = 0``, per ticker.
+
+    ``steps`` holds one row per (ticker, piece) with the vector ``b`` in
+    ``b_cols``. The result has ``_s0``, ``_s1``, ... for the state before the
+    piece, plus the ``keep`` columns. Pieces are scanned in runs of
+    ``scan_rows`` from a zero start; a scan over one row per run gives every
+    run its true start ``t``, and ``a^j @ t`` corrects the run's j-th piece.
+    Each scan streams through partitions sorted by key with ``mapInPandas``,
+    so a task holds one Arrow batch, and a ticker's runs spread over tasks.
+    """
+    a = np.asarray(a, dtype="float64")
+    d = len(b_cols)
+    loc = [f"_loc{i}" for i in range(d)]
+    aft = [f"_aft{i}" for i in range(d)]
+    begin = [f"_t{i}" for i in range(d)]
+    out = [f"_s{i}" for i in range(d)]
+    key = steps.schema[by].dataType
+    kept = [(c, steps.schema[c].dataType) for c in keep]
+    double = T.DoubleType()
+
+    def within(batches):
+        state, last = np.zeros(d), None
+        for pdf in batches:
+            b = pdf[b_cols].to_numpy(dtype="float64")
+            new, last = _key_starts([pdf[by].to_numpy(), pdf["_run"].to_numpy()], last)
+            before, after = np.empty_like(b), np.empty_like(b)
+            for i in range(len(b)):
+                if new[i]:
+                    state = np.zeros(d)
+                before[i] = state
+                state = a @ state + b[i]
+                after[i] = state
+            res = pdf[[by, PIECE, "_run", *keep]].copy()
+            for j in range(d):
+                res[loc[j]], res[aft[j]] = before[:, j], after[:, j]
+            yield res
+
+    level1 = (
+        steps.withColumn("_run", F.floor(F.col(PIECE) / F.lit(scan_rows)))
+        .repartition(by, "_run")
+        .sortWithinPartitions(by, "_run", PIECE)
+        .mapInPandas(
+            within,
+            _schema((by, key), (PIECE, T.LongType()), ("_run", T.LongType()), *kept, *((c, double) for c in loc + aft)),
+        )
+    )
+    runs = level1.groupBy(by, "_run").agg(F.count(F.lit(1)).alias("_m"), *(F.max_by(c, PIECE).alias(c) for c in aft))
+
+    def across(batches):
+        t, last = np.zeros(d), None
+        for pdf in batches:
+            ends = pdf[aft].to_numpy(dtype="float64")
+            sizes = pdf["_m"].to_numpy()
+            new, last = _key_starts([pdf[by].to_numpy()], last)
+            starts = np.empty_like(ends)
+            for i in range(len(ends)):
+                if new[i]:
+                    t = np.zeros(d)
+                starts[i] = t
+                t = np.linalg.matrix_power(a, int(sizes[i])) @ t + ends[i]
+            res = pdf[[by, "_run"]].copy()
+            for j in range(d):
+                res[begin[j]] = starts[:, j]
+            yield res
+
+    starts = (
+        runs.repartition(by)
+        .sortWithinPartitions(by, "_run")
+        .mapInPandas(across, _schema((by, key), ("_run", T.LongType()), *((c, double) for c in begin)))
+    )
+
+    def correct(batches):
+        carry, last = np.zeros(d), None
+        for pdf in batches:
+            local = pdf[loc].to_numpy(dtype="float64")
+            first = pdf[begin].to_numpy(dtype="float64")
+            new, last = _key_starts([pdf[by].to_numpy(), pdf["_run"].to_numpy()], last)
+            states = np.empty_like(local)
+            for i in range(len(local)):
+                if new[i]:
+                    carry = first[i].copy()
+                states[i] = local[i] + carry
+                carry = a @ carry
+            res = pdf[[by, PIECE, *keep]].copy()
+            for j in range(d):
+                res[out[j]] = states[:, j]
+            yield res
+
+    return (
+        level1.join(starts, [by, "_run"])
+        .repartition(by, "_run")
+        .sortWithinPartitions(by, "_run", PIECE)
+        .mapInPandas(correct, _schema((by, key), (PIECE, T.LongType()), *kept, *((c, double) for c in out)))
     )
 
 
@@ -347,8 +457,10 @@ def macd_carries(
 ) -> DataFrame:
     """Per (ticker, piece): what the pieces before it carry into its MACD.
 
-    A scan over one short row per piece, in piece order; the first piece of a
-    ticker carries nothing.
+    The true fast and slow averages and signal at the end of a full piece are
+    ``a @ (their values at the end of the piece before) + b``, with a fixed
+    matrix ``a`` and ``b`` from the piece's own weighted sums, so the carries
+    come from :func:`affine_scan`. The first piece of a ticker carries nothing.
     """
     cf, cs, cg = (decay(s) for s in spans)
     weights = {
@@ -357,24 +469,28 @@ def macd_carries(
         "_sl": _signal_end_weight(spans, chunk_rows),
     }
     ends = _piece_ends(pieces, value, by, weights)
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(PIECE)
-        n = pdf["_n"].to_numpy(dtype="float64")
-        x0, yf_end, ys_end, sl_end = (pdf[c].to_numpy(dtype="float64") for c in ("_x0", "_yf", "_ys", "_sl"))
-        m = len(pdf)
-        d_f, d_s, s_p = np.zeros(m), np.zeros(m), np.zeros(m)
-        yf = ys = sg = 0.0
-        for i in range(m):
-            if i > 0:
-                d_f[i], d_s[i], s_p[i] = yf - x0[i], ys - x0[i], sg
-            yf = yf_end[i] + cf ** n[i] * d_f[i]
-            ys = ys_end[i] + cs ** n[i] * d_s[i]
-            k = n[i] - 1
-            sg = sl_end[i] + cg ** n[i] * s_p[i] + d_f[i] * signal_gain(cf, cg, k) - d_s[i] * signal_gain(cs, cg, k)
-        return pd.DataFrame({by: pdf[by].to_numpy(), PIECE: pdf[PIECE].to_numpy(), "_df": d_f, "_ds": d_s, "_sp": s_p})
-
-    return ends.groupBy(by).applyInPandas(scan, _carry_schema(pieces, by, ["_df", "_ds", "_sp"]))
+    last = chunk_rows - 1
+    full_f, full_s, full_g = cf**chunk_rows, cs**chunk_rows, cg**chunk_rows
+    gain_f, gain_s = float(signal_gain(cf, cg, last)), float(signal_gain(cs, cg, last))
+    a = np.array([[full_f, 0.0, 0.0], [0.0, full_s, 0.0], [gain_f, -gain_s, full_g]])
+    later = (F.col(PIECE) > 0).cast("double") * F.col("_x0")
+    steps = ends.select(
+        by,
+        PIECE,
+        "_x0",
+        (F.col("_yf") - F.lit(full_f) * later).alias("_bf"),
+        (F.col("_ys") - F.lit(full_s) * later).alias("_bs"),
+        (F.col("_sl") - F.lit(gain_f - gain_s) * later).alias("_bg"),
+    )
+    before = affine_scan(steps, by, a, ["_bf", "_bs", "_bg"], ["_x0"])
+    first = F.col(PIECE) == 0
+    return before.select(
+        by,
+        PIECE,
+        F.when(first, F.lit(0.0)).otherwise(F.col("_s0") - F.col("_x0")).alias("_df"),
+        F.when(first, F.lit(0.0)).otherwise(F.col("_s1") - F.col("_x0")).alias("_ds"),
+        F.when(first, F.lit(0.0)).otherwise(F.col("_s2")).alias("_sp"),
+    )
 
 
 def apply_macd(rows: DataFrame, carries: DataFrame, spans=MACD_SPANS, value: str = "adj_close", by: str = "ticker"):
@@ -407,21 +523,13 @@ def ema_carries(
 ) -> DataFrame:
     """Per (ticker, piece): the true average before the piece minus the piece's first value."""
     c = decay(span)
+    full = c**chunk_rows
     ends = _piece_ends(pieces, value, by, {"_y": _ema_end_weight(c, chunk_rows)})
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(PIECE)
-        n = pdf["_n"].to_numpy(dtype="float64")
-        x0, y_end = pdf["_x0"].to_numpy(dtype="float64"), pdf["_y"].to_numpy(dtype="float64")
-        d = np.zeros(len(pdf))
-        y = 0.0
-        for i in range(len(pdf)):
-            if i > 0:
-                d[i] = y - x0[i]
-            y = y_end[i] + c ** n[i] * d[i]
-        return pd.DataFrame({by: pdf[by].to_numpy(), PIECE: pdf[PIECE].to_numpy(), "_d": d})
-
-    return ends.groupBy(by).applyInPandas(scan, _carry_schema(pieces, by, ["_d"]))
+    later = (F.col(PIECE) > 0).cast("double") * F.col("_x0")
+    steps = ends.select(by, PIECE, "_x0", (F.col("_y") - F.lit(full) * later).alias("_b"))
+    before = affine_scan(steps, by, np.array([[full]]), ["_b"], ["_x0"])
+    d = F.when(F.col(PIECE) == 0, F.lit(0.0)).otherwise(F.col("_s0") - F.col("_x0"))
+    return before.select(by, PIECE, d.alias("_d"))
 
 
 def apply_ema(rows: DataFrame, carries: DataFrame, span: int, out: str, value: str = "adj_close", by: str = "ticker"):
