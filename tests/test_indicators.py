@@ -119,7 +119,7 @@ def test_feature_plan_windows_share_one_piece_exchange(spark, small_tables):
     from tickframe.plans import inputs
 
     prices = panel.latest_prices(inputs.bars(spark, small_tables))
-    plan = indicators.engineer_features(prices)._jdf.queryExecution().executedPlan().toString()
+    plan = indicators.engineer_features(prices, whole_rows=0)._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     # Every exchange of price rows is keyed by more than the ticker alone: the
     # deduplication by (date, ticker), the numbering by (ticker, block) and the
@@ -153,15 +153,15 @@ def test_small_pieces_give_whole_history_results(spark, chunk_rows):
     df = gappy_series(spark, 1, 400, "A").unionByName(gappy_series(spark, 2, 130, "B")).unionByName(
         series(spark, [5.0], "C")
     )
-    whole = frame(indicators.engineer_features(df, chunk_rows=10_000))
-    cut = frame(indicators.engineer_features(df, chunk_rows=chunk_rows))
+    whole = frame(indicators.engineer_features(df))
+    cut = frame(indicators.engineer_features(df, chunk_rows=chunk_rows, whole_rows=0))
     pd.testing.assert_frame_equal(whole, cut, check_exact=False, rtol=1e-9, atol=1e-9)
 
 
 def test_small_pieces_match_one_pandas_pass(spark):
     df = gappy_series(spark, 4, 300, "A")
-    out = frame(indicators.macd(df, (2, 4, 3), chunk_rows=5))
-    out = out.merge(frame(indicators.ema(df, 4, chunk_rows=3)), on=["date", "ticker", "adj_close"])
+    out = frame(indicators.macd(df, (2, 4, 3), chunk_rows=5, whole_rows=0))
+    out = out.merge(frame(indicators.ema(df, 4, chunk_rows=3, whole_rows=0)), on=["date", "ticker", "adj_close"])
     x = out["adj_close"].to_numpy()
     line = indicators.ema_values(x, 2) - indicators.ema_values(x, 4)
     np.testing.assert_allclose(out["macd"], line, rtol=1e-9, atol=1e-9)
@@ -169,7 +169,10 @@ def test_small_pieces_match_one_pandas_pass(spark):
     np.testing.assert_allclose(out["ema_4"], indicators.ema_values(x, 4), rtol=1e-9, atol=1e-9)
 
 
-def test_window_operators_cross_piece_edges(spark):
+@pytest.mark.parametrize("whole_rows", [0, 100_000])
+def test_window_operators_cross_piece_edges(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(indicators, "WHOLE_HISTORY_ROWS", whole_rows)
+    monkeypatch.setattr(indicators, "CHUNK_ROWS", 7)
     df = gappy_series(spark, 9, 260, "A").unionByName(gappy_series(spark, 10, 90, "B"))
     pdf = frame(df)
     grouped = pdf.groupby("ticker")["adj_close"]
@@ -211,3 +214,32 @@ def test_affine_scan_matches_a_plain_loop(spark, scan_rows):
             state = a @ state + np.array([b0, b1])
     assert got["tag"].tolist() == got["_piece"].astype(float).tolist()
     np.testing.assert_allclose(got[["_s0", "_s1"]].to_numpy(), np.array([e[2:] for e in expected]), rtol=1e-12, atol=1e-15)
+
+
+def test_longest_history_decides_the_plan(spark):
+    df = series(spark, [1.0, 2.0, 3.0], "A").unionByName(series(spark, [4.0], "B"))
+    assert indicators.longest_history(df) == 3
+    assert indicators.whole_histories_fit(df, whole_rows=3)
+    assert not indicators.whole_histories_fit(df, whole_rows=2)
+    assert not indicators.whole_histories_fit(df, whole_rows=0)
+
+
+def test_whole_and_piece_plans_agree_on_tables(spark, small_tables):
+    from tickframe.plans import inputs
+
+    prices = panel.latest_prices(inputs.bars(spark, small_tables))
+    whole = frame(indicators.engineer_features(prices))
+    cut = frame(indicators.engineer_features(prices, chunk_rows=64, whole_rows=0))
+    pd.testing.assert_frame_equal(whole, cut, check_exact=False, rtol=1e-9, atol=1e-9)
+
+
+def test_next_day_labels_look_across_piece_edges(spark, monkeypatch):
+    from tickframe.operators import datasets
+
+    df = indicators.engineer_features(gappy_series(spark, 14, 300, "A").unionByName(gappy_series(spark, 15, 200, "B")))
+    whole = frame(datasets.next_day_labels(df))
+    monkeypatch.setattr(indicators, "WHOLE_HISTORY_ROWS", 0)
+    monkeypatch.setattr(indicators, "CHUNK_ROWS", 5)
+    cut = frame(datasets.next_day_labels(df))
+    assert len(whole) > 0
+    pd.testing.assert_frame_equal(whole, cut)

@@ -55,6 +55,10 @@ INDICATOR_COLUMNS = FEATURE_COLUMNS[3:]
 # Rows per piece of a ticker's history; a piece is one window partition and
 # one pandas group, so this bounds the memory of any single task.
 CHUNK_ROWS = 2048
+# Longest ticker history, in rows, that runs as one window partition and one
+# pandas group. Daily bars stay far below it; if any ticker exceeds it, every
+# history goes through pieces.
+WHOLE_HISTORY_ROWS = 100_000
 # Pieces per run of the carry scan; a scan group holds one run.
 SCAN_ROWS = 4096
 # Calendar days per numbering block; the running total of row counts runs
@@ -81,6 +85,18 @@ def full_window_agg(agg, x: Column, frame: Window, n: int) -> Column:
     return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
 
 
+def longest_history(df: DataFrame, by: str = "ticker") -> int:
+    """Rows in the longest ticker history of ``df`` (one small aggregate job)."""
+    row = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def whole_histories_fit(df: DataFrame, by: str = "ticker", whole_rows: int | None = None) -> bool:
+    """True when every ticker history has at most ``whole_rows`` rows (default ``WHOLE_HISTORY_ROWS``)."""
+    limit = WHOLE_HISTORY_ROWS if whole_rows is None else whole_rows
+    return limit > 0 and longest_history(df, by) <= limit
+
+
 def number_rows(df: DataFrame, by: str = "ticker", order: str = "date", block_days: int = BLOCK_DAYS) -> DataFrame:
     """Add ``_pos``, the 0-based position of each row in its ticker's date order.
 
@@ -106,7 +122,7 @@ def with_history(
     history: int,
     by: str = "ticker",
     order: str = "date",
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
     ahead: int = 0,
 ) -> DataFrame:
     """Cut each ticker's rows into pieces and copy ``history`` earlier rows into each.
@@ -116,6 +132,7 @@ def with_history(
     later piece whose first ``history`` look-back rows include it and to every
     earlier piece whose last ``ahead`` rows look forward to it.
     """
+    chunk_rows = chunk_rows or CHUNK_ROWS
     numbered = number_rows(df, by, order)
     home = F.floor(F.col(POS) / F.lit(chunk_rows))
     first = F.floor(F.greatest(F.col(POS) - F.lit(ahead), F.lit(0)) / F.lit(chunk_rows))
@@ -134,15 +151,20 @@ def in_pieces(
     step,
     by: str = "ticker",
     order: str = "date",
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
     ahead: int = 0,
+    whole_rows: int | None = None,
 ) -> DataFrame:
     """Run ``step(pieces, keys, position)`` on the pieces and keep each row once.
 
     ``step`` builds window columns over ``Window.partitionBy(*keys)
     .orderBy(position)`` reaching back at most ``history`` rows and forward at
-    most ``ahead`` rows. The result still carries ``_pos`` and ``_piece``.
+    most ``ahead`` rows. When every history fits ``whole_rows``, ``step`` runs
+    once per ticker, ordered by ``order``; otherwise the result carries
+    ``_pos`` and ``_piece``.
     """
+    if whole_histories_fit(df, by, whole_rows):
+        return step(df, [by], order)
     pieces = with_history(df, history, by, order, chunk_rows, ahead)
     return step(pieces, [by, PIECE], POS).where(F.col(OWN)).drop(OWN)
 
@@ -493,12 +515,22 @@ def macd_carries(
     )
 
 
-def apply_macd(rows: DataFrame, carries: DataFrame, spans=MACD_SPANS, value: str = "adj_close", by: str = "ticker"):
+def apply_macd(
+    rows: DataFrame,
+    carries: DataFrame | None,
+    spans=MACD_SPANS,
+    value: str = "adj_close",
+    by: str = "ticker",
+    sort: str = POS,
+):
     """Add ``macd`` and ``macd_signal`` to the rows of each piece, carries included.
 
-    ``rows`` holds each row once (no look-back copies); an ``_own`` column is dropped.
+    ``rows`` holds each row once (no look-back copies); an ``_own`` column is
+    dropped. Without ``carries``, each ticker is one group sorted by ``sort``.
     """
-    joined = rows.join(carries, [by, PIECE])
+    carried = carries is not None
+    keys = [by, PIECE] if carried else [by]
+    joined = rows.join(carries, keys) if carried else rows
     names = [c for c in rows.columns if c != OWN]
     out_schema = T.StructType(
         [rows.schema[c] for c in names]
@@ -506,16 +538,18 @@ def apply_macd(rows: DataFrame, carries: DataFrame, spans=MACD_SPANS, value: str
     )
 
     def per_piece(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POS, kind="mergesort")
+        pdf = pdf.sort_values(sort, kind="mergesort")
         yf, ys, sl = _macd_local(pdf[value].to_numpy(dtype="float64"), spans)
+        out = pdf[names].copy()
+        if not carried:
+            out["macd"], out["macd_signal"] = yf - ys, sl
+            return out
         k = np.arange(len(pdf), dtype="float64")
         carry = (float(pdf["_df"].iloc[0]), float(pdf["_ds"].iloc[0]), float(pdf["_sp"].iloc[0]))
-        line, sig = _macd_corrected(yf, ys, sl, k, *carry, spans)
-        out = pdf[names].copy()
-        out["macd"], out["macd_signal"] = line, sig
+        out["macd"], out["macd_signal"] = _macd_corrected(yf, ys, sl, k, *carry, spans)
         return out
 
-    return joined.groupBy(by, PIECE).applyInPandas(per_piece, out_schema)
+    return joined.groupBy(*keys).applyInPandas(per_piece, out_schema)
 
 
 def ema_carries(
@@ -532,21 +566,34 @@ def ema_carries(
     return before.select(by, PIECE, d.alias("_d"))
 
 
-def apply_ema(rows: DataFrame, carries: DataFrame, span: int, out: str, value: str = "adj_close", by: str = "ticker"):
+def apply_ema(
+    rows: DataFrame,
+    carries: DataFrame | None,
+    span: int,
+    out: str,
+    value: str = "adj_close",
+    by: str = "ticker",
+    sort: str = POS,
+):
+    """Add ``out``, the exponential average of ``value``, to the rows of each piece."""
     c = decay(span)
-    joined = rows.join(carries, [by, PIECE])
+    carried = carries is not None
+    keys = [by, PIECE] if carried else [by]
+    joined = rows.join(carries, keys) if carried else rows
     names = [c for c in rows.columns if c != OWN]
     out_schema = T.StructType([rows.schema[c] for c in names] + [T.StructField(out, T.DoubleType())])
 
     def per_piece(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POS, kind="mergesort")
-        k = np.arange(len(pdf), dtype="float64")
-        y = ema_values(pdf[value].to_numpy(dtype="float64"), span) + c ** (k + 1) * float(pdf["_d"].iloc[0])
+        pdf = pdf.sort_values(sort, kind="mergesort")
+        y = ema_values(pdf[value].to_numpy(dtype="float64"), span)
+        if carried:
+            k = np.arange(len(pdf), dtype="float64")
+            y = y + c ** (k + 1) * float(pdf["_d"].iloc[0])
         result = pdf[names].copy()
         result[out] = y
         return result
 
-    return joined.groupBy(by, PIECE).applyInPandas(per_piece, out_schema)
+    return joined.groupBy(*keys).applyInPandas(per_piece, out_schema)
 
 
 def ema(
@@ -555,9 +602,13 @@ def ema(
     value: str = "adj_close",
     by: str = "ticker",
     order: str = "date",
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
+    whole_rows: int | None = None,
 ) -> DataFrame:
     """``ema_{span}`` of ``value`` per ticker over its whole history; no warm-up gap."""
+    if whole_histories_fit(df, by, whole_rows):
+        return apply_ema(df, None, span, f"ema_{span}", value, by, sort=order)
+    chunk_rows = chunk_rows or CHUNK_ROWS
     pieces = with_history(df, 0, by, order, chunk_rows)
     carries = ema_carries(pieces, span, value, by, chunk_rows)
     return _done(apply_ema(pieces, carries, span, f"ema_{span}", value, by))
@@ -569,12 +620,16 @@ def macd(
     value: str = "adj_close",
     by: str = "ticker",
     order: str = "date",
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
+    whole_rows: int | None = None,
 ) -> DataFrame:
     """``macd = EMA_fast - EMA_slow`` and ``macd_signal = EMA_signal(macd)``.
 
     Both start at 0 on a ticker's first row and are never NULL.
     """
+    if whole_histories_fit(df, by, whole_rows):
+        return apply_macd(df, None, spans, value, by, sort=order)
+    chunk_rows = chunk_rows or CHUNK_ROWS
     pieces = with_history(df, 0, by, order, chunk_rows)
     carries = macd_carries(pieces, spans, value, by, chunk_rows)
     return _done(apply_macd(pieces, carries, spans, value, by))
@@ -585,20 +640,31 @@ def engineer_features(
     price: str = "adj_close",
     by: str = "ticker",
     order: str = "date",
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
+    whole_rows: int | None = None,
 ) -> DataFrame:
     """All fourteen indicators for every price row, warm-up rows included.
 
-    ``prices`` must hold one row per (date, ticker) with a price. After the
+    ``prices`` must hold one row per (date, ticker) with a price. When every
+    history fits ``whole_rows`` (checked by one aggregate), all windows share
+    one exchange on ticker and the MACD pass reuses it. Otherwise, after the
     numbering, one exchange on (ticker, piece) serves every window and the
     MACD passes.
     """
+    base = prices.select(order, by, price)
+
+    def step(d, keys, pos):
+        d = d.withColumns(_return_columns(price, RETURN_HORIZONS, keys, pos))
+        d = d.withColumns(_vol_columns("ret_1d", VOL_WINDOWS, keys, pos))
+        return _with_rsi(d, RSI_WINDOW, price, keys, pos)
+
+    if whole_histories_fit(base, by, whole_rows):
+        return apply_macd(step(base, [by], order), None, MACD_SPANS, price, by, sort=order).select(*FEATURE_COLUMNS)
+    chunk_rows = chunk_rows or CHUNK_ROWS
     history = max(max(RETURN_HORIZONS), max(VOL_WINDOWS) + 1, RSI_WINDOW + 1)
-    pieces = with_history(prices.select(order, by, price), history, by, order, chunk_rows)
+    pieces = with_history(base, history, by, order, chunk_rows)
     carries = macd_carries(pieces, MACD_SPANS, price, by, chunk_rows)
-    windowed = pieces.withColumns(_return_columns(price, RETURN_HORIZONS, [by, PIECE], POS))
-    windowed = windowed.withColumns(_vol_columns("ret_1d", VOL_WINDOWS, [by, PIECE], POS))
-    windowed = _with_rsi(windowed, RSI_WINDOW, price, [by, PIECE], POS).where(F.col(OWN)).drop(OWN)
+    windowed = step(pieces, [by, PIECE], POS).where(F.col(OWN)).drop(OWN)
     return apply_macd(windowed, carries, MACD_SPANS, price, by).select(*FEATURE_COLUMNS)
 
 
