@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.llm.credentials import find_credentials, starter_findings
+from tickframe.llm.decontamination import benchmark_overlap
+from tickframe.llm.line_duplicates import drop_repeated_lines
+from tickframe.llm.main_text import main_text
 from tickframe.llm.mixture import mix_sources
 from tickframe.llm.near_duplicates import near_duplicates
+from tickframe.llm.packing import pack_documents
+from tickframe.llm.quality_model import score_quality
 from tickframe.llm.url_filter import judge_urls
+from tickframe.llm.vector_search import nearest_vectors
 from tickframe.sources.tables import table_path
 
 # Verdict and host/path of each entry of the crawl's address lists.
@@ -36,3 +46,48 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, sources weighted 3, 1, 2 in turn."""
     return mix_sources(_read(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def vocabulary_file() -> str:
+    """The byte-pair vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed rows of 2,048 token ids."""
+    return pack_documents(_read(spark, tables_dir, "documents"), vocabulary_file())
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words and items of the benchmark stand in each document."""
+    return benchmark_overlap(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return main_text(_read(spark, tables_dir, "pages"))
+
+
+def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the documents that people labelled good and not toxic."""
+    return _read(spark, tables_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
+    return score_quality(_read(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
+
+
+def leaked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every possible credential in the documents, judged by a forest trained on the starter findings."""
+    return find_credentials(_read(spark, tables_dir, "documents"), starter_findings(spark))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one, by inner product."""
+    return nearest_vectors(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    return drop_repeated_lines(_read(spark, tables_dir, "documents"))
