@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,13 +62,13 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of one task."""
-    total = np.zeros(SYMBOLS**ORDER, np.int64)
+    total = np.zeros(SYMBOLS**ORDER, np.int32)
     for batch in batches:
         for part in small_slices(batch, "text"):
             runs, counts = np.unique(_grams(part.column("text"))[0], return_counts=True)
             total[runs] += counts
     found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["gram", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found], pa.int64())], ["gram", "n"])
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -89,19 +88,19 @@ def train(trusted: DataFrame) -> np.ndarray:
     for size in range(ORDER - 1, 0, -1):
         # Lower orders count in how many different contexts a gram occurs.
         levels.append(levels[-1].groupBy((F.col("gram") % SYMBOLS**size).alias("gram")).agg(F.count("*").alias("n")))
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
+    chance = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     for size, level in enumerate(reversed(levels), 1):
         one, two, more = _discounts(level)
         held = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
         shared = level.select("gram", "n", held.alias("held"), F.expr(f"gram div {SYMBOLS}").alias("context"))
         totals = shared.groupBy("context").agg(F.sum("n").alias("total"), F.sum("held").alias("spare"))
         rows = shared.join(totals, "context").select("gram", "context", ((F.col("n") - F.col("held")) / F.col("total")).alias("own"), (F.col("spare") / F.col("total")).alias("back")).toPandas()
-        back = np.ones(SYMBOLS ** (size - 1))
+        back = np.ones(SYMBOLS ** (size - 1), np.float32)
         back[rows["context"]] = rows["back"]
         lower = chance.reshape(1, -1, SYMBOLS) if size > 1 else chance.reshape(1, 1, SYMBOLS)
         chance = (back.reshape(SYMBOLS if size > 1 else 1, -1, 1) * lower).ravel()
         chance[rows["gram"]] += rows["own"]
-    return np.log(chance).astype(np.float32)
+    return np.log(chance, out=chance).astype(np.float16)
 
 
 def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
@@ -119,18 +118,17 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     model = documents.sparkSession.sparkContext.broadcast(train(texts.where(~held_out).join(trusted, "doc_id", "left_semi")))
 
-    @F.pandas_udf("loss double, n_runs long")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in parts:
-            batch, found = pa.record_batch({"text": pa.array(series, pa.string())}), []
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             for part in small_slices(batch, "text"):
                 runs, sizes = _grams(part.column("text"))
                 ends = np.concatenate([[0.0], np.cumsum(model.value[runs], dtype=np.float64)])
                 at = np.concatenate([[0], np.cumsum(sizes)])
-                found.append(pd.DataFrame({"loss": ends[at[:-1]] - ends[at[1:]], "n_runs": sizes}))
-            yield pd.concat(found, ignore_index=True)
+                loss = pa.array(ends[at[:-1]] - ends[at[1:]])
+                yield part.drop_columns(["text"]).append_column("loss", loss).append_column("n_runs", pa.array(sizes))
 
-    scored = cut_lineage(texts.select("doc_id", "lang", score("text").alias("s")).select("doc_id", "lang", "s.*"))
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    scored = cut_lineage(texts.mapInArrow(score, f"doc_id {id_type}, lang string, loss double, n_runs long"))
     judged = scored.join(trusted.where(held_out), "doc_id", "left_semi").where("n_runs > 0")
     average = F.sum("loss") / F.sum("n_runs")
     means = judged.groupBy("lang").agg(average.alias("mean"))

@@ -17,7 +17,7 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(rf"[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]?[^{_WHITE}]+")
 
 # Chunks whose ids a task remembers, about 150 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class Tokenizer(dict):

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text bytes hashed at once. The work arrays take about thirty times as much.
 SLICE_BYTES = 2_000_000
@@ -50,7 +51,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 def small_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold at most ``size`` bytes (or into single rows)."""
-    lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(ends):
@@ -58,11 +59,12 @@ def small_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> Ragged:
     """The UTF-8 bytes of a text column, nulls as empty texts."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     if data is None or not data.size:
