@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.words import small_slices, text_bytes
+from tickframe.operators.joins import bounded_broadcast
 from tickframe.session import cut_lineage
 
 ORDER, SYMBOLS = 4, 64
@@ -114,7 +115,8 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     when no text is trusted.
     """
     texts = documents.select("doc_id", "lang", "text")
-    trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    # Ids are checked for size and sent to the texts, which then need no shuffle.
+    trusted = bounded_broadcast(cut_lineage(trusted_ids.select("doc_id").distinct()))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     model = documents.sparkSession.sparkContext.broadcast(train(texts.where(~held_out).join(trusted, "doc_id", "left_semi")))
 
@@ -129,7 +131,7 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     scored = cut_lineage(texts.mapInArrow(score, f"doc_id {id_type}, lang string, loss double, n_runs long"))
-    judged = scored.join(trusted.where(held_out), "doc_id", "left_semi").where("n_runs > 0")
+    judged = scored.where(held_out).join(trusted, "doc_id", "left_semi").where("n_runs > 0")
     average = F.sum("loss") / F.sum("n_runs")
     means = judged.groupBy("lang").agg(average.alias("mean"))
     overall = judged.agg(average.alias("mean_all"))
