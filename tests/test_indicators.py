@@ -115,23 +115,16 @@ def test_result_ignores_input_order_and_partitioning(spark):
     pd.testing.assert_frame_equal(base, other)
 
 
-def test_feature_plan_windows_share_one_piece_exchange(spark, small_tables):
-    from tickframe.plans import inputs
+def test_feature_plan_has_one_exchange_and_one_python_pass(spark, small_tables):
+    from tickframe.plans import features, inputs
 
     prices = panel.latest_prices(inputs.bars(spark, small_tables))
-    plan = indicators.engineer_features(prices, whole_rows=0)._jdf.queryExecution().executedPlan().toString()
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # Every exchange of price rows is keyed by more than the ticker alone: the
-    # deduplication by (date, ticker), the numbering by (ticker, block) and the
-    # windows and averages by (ticker, piece).
-    assert any("hashpartitioning(ticker" in line and "_piece" in line for line in exchanges)
-    # Windows over price rows run per (ticker, piece) or per (ticker, block);
-    # only the running total over the per-block counts is keyed by ticker alone.
-    specs = re.findall(r"(\w+)\((\w+)#\d+\) windowspecdefinition\(ticker#\d+, (\w+)#", plan)
-    specs += [("row_number", "", key) for key in re.findall(r"row_number\(\) windowspecdefinition\(ticker#\d+, (\w+)#", plan)]
-    assert specs
-    for fn, arg, second_key in specs:
-        assert second_key in ("_piece", "_blk") or (fn, arg) == ("sum", "_n"), (fn, arg, second_key)
+    found = features.crossovers(indicators.engineer_features(prices))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    # Deduplication by date and ticker, then the windows; the averages reuse the windows' exchange.
+    by_ticker = re.findall(r"Exchange hashpartitioning\(ticker#\d+, \d+\)", plan)
+    assert 1 <= len(by_ticker) <= 2
 
 
 def gappy_series(spark, seed, n, ticker):
@@ -148,31 +141,7 @@ def frame(df, keys=("ticker", "date")):
     return df.toPandas().sort_values(list(keys)).reset_index(drop=True)
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 7, 50])
-def test_small_pieces_give_whole_history_results(spark, chunk_rows):
-    df = gappy_series(spark, 1, 400, "A").unionByName(gappy_series(spark, 2, 130, "B")).unionByName(
-        series(spark, [5.0], "C")
-    )
-    whole = frame(indicators.engineer_features(df))
-    cut = frame(indicators.engineer_features(df, chunk_rows=chunk_rows, whole_rows=0))
-    pd.testing.assert_frame_equal(whole, cut, check_exact=False, rtol=1e-9, atol=1e-9)
-
-
-def test_small_pieces_match_one_pandas_pass(spark):
-    df = gappy_series(spark, 4, 300, "A")
-    out = frame(indicators.macd(df, (2, 4, 3), chunk_rows=5, whole_rows=0))
-    out = out.merge(frame(indicators.ema(df, 4, chunk_rows=3, whole_rows=0)), on=["date", "ticker", "adj_close"])
-    x = out["adj_close"].to_numpy()
-    line = indicators.ema_values(x, 2) - indicators.ema_values(x, 4)
-    np.testing.assert_allclose(out["macd"], line, rtol=1e-9, atol=1e-9)
-    np.testing.assert_allclose(out["macd_signal"], indicators.ema_values(line, 3), rtol=1e-9, atol=1e-9)
-    np.testing.assert_allclose(out["ema_4"], indicators.ema_values(x, 4), rtol=1e-9, atol=1e-9)
-
-
-@pytest.mark.parametrize("whole_rows", [0, 100_000])
-def test_window_operators_cross_piece_edges(spark, monkeypatch, whole_rows):
-    monkeypatch.setattr(indicators, "WHOLE_HISTORY_ROWS", whole_rows)
-    monkeypatch.setattr(indicators, "CHUNK_ROWS", 7)
+def test_window_operators_match_pandas(spark):
     df = gappy_series(spark, 9, 260, "A").unionByName(gappy_series(spark, 10, 90, "B"))
     pdf = frame(df)
     grouped = pdf.groupby("ticker")["adj_close"]
@@ -190,56 +159,3 @@ def test_window_operators_cross_piece_edges(spark, monkeypatch, whole_rows):
         np.testing.assert_allclose(vol[f"vol_{n}d"], expected, rtol=1e-9)
     change = frame(indicators.price_change(df))
     np.testing.assert_allclose(change["change"], pdf["adj_close"] - grouped.shift(1), rtol=1e-12)
-
-
-def test_positions_follow_date_order_across_blocks(spark):
-    df = gappy_series(spark, 12, 500, "A").unionByName(gappy_series(spark, 13, 40, "B"))
-    numbered = frame(indicators.number_rows(df, block_days=30))
-    expected = numbered.groupby("ticker").cumcount()
-    assert numbered["_pos"].tolist() == expected.tolist()
-
-
-@pytest.mark.parametrize("scan_rows", [1, 3, 4096])
-def test_affine_scan_matches_a_plain_loop(spark, scan_rows):
-    rng = np.random.default_rng(21)
-    a = np.array([[0.5, 0.0], [0.25, 0.9]])
-    rows = [(t, p, float(rng.normal()), float(rng.normal()), float(p)) for t, n in (("A", 11), ("B", 1), ("C", 7)) for p in range(n)]
-    steps = spark.createDataFrame(rows, "ticker string, _piece long, b0 double, b1 double, tag double")
-    got = frame(indicators.affine_scan(steps, "ticker", a, ["b0", "b1"], ["tag"], scan_rows), ("ticker", "_piece"))
-    expected = []
-    for ticker in ("A", "B", "C"):
-        state = np.zeros(2)
-        for _, p, b0, b1, _tag in (r for r in rows if r[0] == ticker):
-            expected.append((ticker, p, *state))
-            state = a @ state + np.array([b0, b1])
-    assert got["tag"].tolist() == got["_piece"].astype(float).tolist()
-    np.testing.assert_allclose(got[["_s0", "_s1"]].to_numpy(), np.array([e[2:] for e in expected]), rtol=1e-12, atol=1e-15)
-
-
-def test_longest_history_decides_the_plan(spark):
-    df = series(spark, [1.0, 2.0, 3.0], "A").unionByName(series(spark, [4.0], "B"))
-    assert indicators.longest_history(df) == 3
-    assert indicators.whole_histories_fit(df, whole_rows=3)
-    assert not indicators.whole_histories_fit(df, whole_rows=2)
-    assert not indicators.whole_histories_fit(df, whole_rows=0)
-
-
-def test_whole_and_piece_plans_agree_on_tables(spark, small_tables):
-    from tickframe.plans import inputs
-
-    prices = panel.latest_prices(inputs.bars(spark, small_tables))
-    whole = frame(indicators.engineer_features(prices))
-    cut = frame(indicators.engineer_features(prices, chunk_rows=64, whole_rows=0))
-    pd.testing.assert_frame_equal(whole, cut, check_exact=False, rtol=1e-9, atol=1e-9)
-
-
-def test_next_day_labels_look_across_piece_edges(spark, monkeypatch):
-    from tickframe.operators import datasets
-
-    df = indicators.engineer_features(gappy_series(spark, 14, 300, "A").unionByName(gappy_series(spark, 15, 200, "B")))
-    whole = frame(datasets.next_day_labels(df))
-    monkeypatch.setattr(indicators, "WHOLE_HISTORY_ROWS", 0)
-    monkeypatch.setattr(indicators, "CHUNK_ROWS", 5)
-    cut = frame(datasets.next_day_labels(df))
-    assert len(whole) > 0
-    pd.testing.assert_frame_equal(whole, cut)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.labels import CLASS_NAMES, CLASSES, binary_up, class_name, movement_label
-from tickframe.operators.indicators import INDICATOR_COLUMNS, in_pieces, series_window
+from tickframe.operators.indicators import INDICATOR_COLUMNS, series_window
 
 # The thirteen model inputs, in order: every indicator except the same-day
 # return, from which the label derives.
@@ -38,11 +38,7 @@ def next_day_labels(features: DataFrame, by: str = "ticker", order: str = "date"
     ``next_ret`` is the next row's one-day return; a ticker's last row has
     none and is dropped.
     """
-
-    def step(df, keys, pos):
-        return df.withColumn("next_ret", F.lead("ret_1d", 1).over(series_window(keys, pos)))
-
-    staged = in_pieces(features, 0, step, by, order, ahead=1)
+    staged = features.withColumn("next_ret", F.lead("ret_1d", 1).over(series_window(by, order)))
     complete = staged.dropna(how="any", subset=["adj_close", *INDICATOR_COLUMNS, "next_ret"])
     return complete.select("date", "ticker", "next_ret", movement_label("next_ret").alias("label"))
 

@@ -169,12 +169,14 @@ def binary_metrics(truth: Column, predicted: Column, df: DataFrame) -> DataFrame
     )
 
 
-def classification_report(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Per-class rows, then ``accuracy``, ``macro avg`` and ``weighted avg`` rows."""
+def classification_report(
+    df: DataFrame, label: str = "label", prediction: str = "prediction", names: dict[int, str] = CLASS_NAMES
+) -> DataFrame:
+    """Per-class rows named by ``names``, then ``accuracy``, ``macro avg`` and ``weighted avg`` rows."""
     stats = class_stats(df, label, prediction).where("present")
-    names = F.create_map(*[x for k, v in CLASS_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    named = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
     per_class = stats.select(
-        F.element_at(names, F.col("class")).alias("row"),
+        F.element_at(named, F.col("class")).alias("row"),
         "precision",
         "recall",
         "f1",
@@ -323,7 +325,7 @@ def roc_auc(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
     # Classes absent from the input still get a (NULL) row.
     all_classes = per_class.sparkSession.range(1).select(classes)
     filled = all_classes.join(per_class.select("class", auc.alias("auc")), "class", "left")
-    rows = filled.select(F.element_at(names, F.col("class")).alias("row"), F.col("auc").cast("double"), "class")
+    rows = filled.select(F.element_at(named, F.col("class")).alias("row"), F.col("auc").cast("double"), "class")
     macro = filled.agg(F.avg("auc").alias("auc")).select(F.lit("macro").alias("row"), "auc", F.lit(9).alias("class"))
     return rows.unionByName(macro).orderBy("class").drop("class")
 

@@ -2,30 +2,10 @@
 
 All indicators run per ticker in date order and count rows, not calendar days.
 
-No ticker's history has to fit in one task. Each history is numbered in date
-order and cut into pieces of ``CHUNK_ROWS`` consecutive rows. Every piece also
-gets copies of the rows just before it, as many as the deepest look-back of
-the indicator (120 rows for the feature table). Returns, volatilities and RSI
-are native window expressions over ``Window.partitionBy(ticker,
-piece).orderBy(position)``, so every row of a piece sees exactly the history
-it would see in one whole-ticker window, while a ticker with a third of all
-rows is spread over many tasks.
-
-The positions come from a count per (ticker, block of calendar days), a
-running total over those counts (one row per block, so a small table) and a
-``row_number`` inside each block. That adds one exchange on (ticker, block)
-before the exchange on (ticker, piece) that all windows share.
-
-The exponential averages behind MACD are recursive: every earlier price keeps a
-weight. They are linear recurrences, so a piece can be averaged on its own and
-corrected afterwards. The last local averages of each full piece are weighted
-sums of its prices (one native aggregate). A scan over those sums, one short
-row per piece, gives each piece the true values carried in from the pieces
-before it. One ``applyInPandas`` pass per piece (at most ``CHUNK_ROWS`` rows)
-then averages the piece and adds the decayed carry to every row:
-``e[t] = local[t] + c^(t+1) * (carry - x[0])`` for ``c = 1 - 2 / (span + 1)``.
-A ticker's first piece needs no correction, so a short history is averaged
-exactly as one pandas pass over it would be.
+The panel holds one row per ticker and trading day, so the calendar bounds a
+history: forty years of trading are ten thousand rows. All windows therefore run
+over whole tickers and share one exchange on the ticker, which the pandas pass
+behind MACD reuses. Building a plan starts no job.
 """
 
 from __future__ import annotations
@@ -52,23 +32,6 @@ FEATURE_COLUMNS = (
 )
 INDICATOR_COLUMNS = FEATURE_COLUMNS[3:]
 
-# Rows per piece of a ticker's history; a piece is one window partition and
-# one pandas group, so this bounds the memory of any single task.
-CHUNK_ROWS = 2048
-# Longest ticker history, in rows, that runs as one window partition and one
-# pandas group. Daily bars stay far below it; if any ticker exceeds it, every
-# history goes through pieces.
-WHOLE_HISTORY_ROWS = 100_000
-# Pieces per run of the carry scan; a scan group holds one run.
-SCAN_ROWS = 4096
-# Calendar days per numbering block; the running total of row counts runs
-# over one row per (ticker, block).
-BLOCK_DAYS = 1024
-
-POS = "_pos"
-PIECE = "_piece"
-OWN = "_own"
-
 
 def series_window(by, order: str = "date") -> Window:
     keys = [by] if isinstance(by, str) else list(by)
@@ -85,90 +48,6 @@ def full_window_agg(agg, x: Column, frame: Window, n: int) -> Column:
     return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
 
 
-def longest_history(df: DataFrame, by: str = "ticker") -> int:
-    """Rows in the longest ticker history of ``df`` (one small aggregate job)."""
-    row = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def whole_histories_fit(df: DataFrame, by: str = "ticker", whole_rows: int | None = None) -> bool:
-    """True when every ticker history has at most ``whole_rows`` rows (default ``WHOLE_HISTORY_ROWS``)."""
-    limit = WHOLE_HISTORY_ROWS if whole_rows is None else whole_rows
-    return limit > 0 and longest_history(df, by) <= limit
-
-
-def number_rows(df: DataFrame, by: str = "ticker", order: str = "date", block_days: int = BLOCK_DAYS) -> DataFrame:
-    """Add ``_pos``, the 0-based position of each row in its ticker's date order.
-
-    ``df`` holds at most one row per (ticker, date). Rows are counted per
-    (ticker, block of ``block_days`` days); a running total over those counts
-    gives each block its first position, and ``row_number`` inside the block
-    adds the rest. No step holds a whole ticker's rows.
-    """
-    keyed = df.withColumn("_blk", F.floor(F.unix_date(F.col(order)) / F.lit(block_days)))
-    counts = keyed.groupBy(by, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(by, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy(by, "_blk").orderBy(order)
-    return (
-        keyed.join(starts, [by, "_blk"])
-        .withColumn(POS, F.col("_start") + F.row_number().over(inside) - F.lit(1))
-        .drop("_blk", "_start")
-    )
-
-
-def with_history(
-    df: DataFrame,
-    history: int,
-    by: str = "ticker",
-    order: str = "date",
-    chunk_rows: int | None = None,
-    ahead: int = 0,
-) -> DataFrame:
-    """Cut each ticker's rows into pieces and copy ``history`` earlier rows into each.
-
-    Adds ``_pos``, ``_piece`` (``_pos div chunk_rows`` for the row's own piece)
-    and ``_own`` (false on the copies). A row goes to its own piece, to every
-    later piece whose first ``history`` look-back rows include it and to every
-    earlier piece whose last ``ahead`` rows look forward to it.
-    """
-    chunk_rows = chunk_rows or CHUNK_ROWS
-    numbered = number_rows(df, by, order)
-    home = F.floor(F.col(POS) / F.lit(chunk_rows))
-    first = F.floor(F.greatest(F.col(POS) - F.lit(ahead), F.lit(0)) / F.lit(chunk_rows))
-    last = F.floor((F.col(POS) + F.lit(history)) / F.lit(chunk_rows))
-    return (
-        numbered.withColumn("_home", home)
-        .withColumn(PIECE, F.explode(F.sequence(first, last)))
-        .withColumn(OWN, F.col(PIECE) == F.col("_home"))
-        .drop("_home")
-    )
-
-
-def in_pieces(
-    df: DataFrame,
-    history: int,
-    step,
-    by: str = "ticker",
-    order: str = "date",
-    chunk_rows: int | None = None,
-    ahead: int = 0,
-    whole_rows: int | None = None,
-) -> DataFrame:
-    """Run ``step(pieces, keys, position)`` on the pieces and keep each row once.
-
-    ``step`` builds window columns over ``Window.partitionBy(*keys)
-    .orderBy(position)`` reaching back at most ``history`` rows and forward at
-    most ``ahead`` rows. When every history fits ``whole_rows``, ``step`` runs
-    once per ticker, ordered by ``order``; otherwise the result carries
-    ``_pos`` and ``_piece``.
-    """
-    if whole_histories_fit(df, by, whole_rows):
-        return step(df, [by], order)
-    pieces = with_history(df, history, by, order, chunk_rows, ahead)
-    return step(pieces, [by, PIECE], POS).where(F.col(OWN)).drop(OWN)
-
-
 def _return_columns(price: str, horizons, keys, pos) -> dict[str, Column]:
     w = series_window(keys, pos)
     return {f"ret_{h}d": simple_return(price, F.lag(price, h).over(w)) for h in horizons}
@@ -189,10 +68,6 @@ def _with_rsi(df: DataFrame, n: int, price: str, keys, pos) -> DataFrame:
     return staged.withColumn(f"rsi_{n}", value).drop("_d", "_gain", "_loss")
 
 
-def _done(df: DataFrame) -> DataFrame:
-    return df.drop(POS, PIECE)
-
-
 def simple_returns(
     df: DataFrame,
     horizons=RETURN_HORIZONS,
@@ -201,44 +76,28 @@ def simple_returns(
     order: str = "date",
 ) -> DataFrame:
     """``ret_{h}d = p[t] / p[t-h] - 1``; NULL for the first h rows and for a zero base."""
-    return _done(in_pieces(df, max(horizons), lambda d, k, p: d.withColumns(_return_columns(price, horizons, k, p)), by, order))
+    return df.withColumns(_return_columns(price, horizons, by, order))
 
 
 def price_change(df: DataFrame, price: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
     """``change = p[t] - p[t-1]``; NULL on a ticker's first row."""
-
-    def step(d, keys, pos):
-        return d.withColumn("change", F.col(price) - F.lag(price, 1).over(series_window(keys, pos)))
-
-    return _done(in_pieces(df, 1, step, by, order))
+    return df.withColumn("change", F.col(price) - F.lag(price, 1).over(series_window(by, order)))
 
 
 def gain_loss(df: DataFrame, price: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
     """Gain and loss parts of the day-over-day change, NULL where the change is."""
-
-    def step(d, keys, pos):
-        change = F.col(price) - F.lag(price, 1).over(series_window(keys, pos))
-        return d.withColumn("_d", change).withColumns({"gain": gain("_d"), "loss": loss("_d")}).drop("_d")
-
-    return _done(in_pieces(df, 1, step, by, order))
+    change = F.col(price) - F.lag(price, 1).over(series_window(by, order))
+    return df.withColumn("_d", change).withColumns({"gain": gain("_d"), "loss": loss("_d")}).drop("_d")
 
 
 def rolling_stats(
     df: DataFrame, n: int = 20, value: str = "adj_close", by: str = "ticker", order: str = "date"
 ) -> DataFrame:
     """Trailing mean and sample deviation over ``n`` rows, NULL until all ``n`` exist."""
-
-    def step(d, keys, pos):
-        frame = trailing(keys, pos, n)
-        x = F.col(value)
-        return d.withColumns(
-            {
-                f"mean_{n}": full_window_agg(F.avg, x, frame, n),
-                f"std_{n}": full_window_agg(F.stddev_samp, x, frame, n),
-            }
-        )
-
-    return _done(in_pieces(df, n - 1, step, by, order))
+    frame, x = trailing(by, order, n), F.col(value)
+    return df.withColumns(
+        {f"mean_{n}": full_window_agg(F.avg, x, frame, n), f"std_{n}": full_window_agg(F.stddev_samp, x, frame, n)}
+    )
 
 
 def rolling_volatility(
@@ -253,14 +112,9 @@ def rolling_volatility(
 
     The one-day return is added first when ``df`` lacks it.
     """
-    has_ret = ret in df.columns
-
-    def step(d, keys, pos):
-        if not has_ret:
-            d = d.withColumns(_return_columns(price, (1,), keys, pos))
-        return d.withColumns(_vol_columns(ret, windows, keys, pos))
-
-    return _done(in_pieces(df, max(windows) + 1, step, by, order))
+    if ret not in df.columns:
+        df = df.withColumns(_return_columns(price, (1,), by, order))
+    return df.withColumns(_vol_columns(ret, windows, by, order))
 
 
 def rsi(
@@ -271,7 +125,7 @@ def rsi(
     ``rsi = 100 U / (U + D)``: 100 with only gains, 0 with only losses, NULL
     when flat and for a ticker's first ``n`` rows.
     """
-    return _done(in_pieces(df, n, lambda d, k, p: _with_rsi(d, n, price, k, p), by, order))
+    return _with_rsi(df, n, price, by, order)
 
 
 def ema_values(x: np.ndarray, span: int) -> np.ndarray:
@@ -279,393 +133,44 @@ def ema_values(x: np.ndarray, span: int) -> np.ndarray:
     return pd.Series(x, dtype="float64").ewm(span=span, adjust=False).mean().to_numpy()
 
 
-def decay(span: int) -> float:
-    """``c = 1 - a``, the weight an exponential average keeps from its previous value."""
-    return 1.0 - 2.0 / (span + 1)
+def _per_ticker(df: DataFrame, added: list[str], compute, value: str, by: str, order: str) -> DataFrame:
+    """Add the columns that ``compute`` returns for each ticker's values in order."""
+    schema = T.StructType([*df.schema.fields, *(T.StructField(c, T.DoubleType()) for c in added)])
 
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order, kind="mergesort")
+        return rows.assign(**dict(zip(added, compute(rows[value].to_numpy(dtype="float64")), strict=True)))
 
-def signal_gain(c: float, c_sig: float, k: np.ndarray) -> np.ndarray:
-    """``a_sig * sum_{j=0..k} c_sig^(k-j) c^(j+1)``: a unit carry of decay ``c`` as seen by the signal."""
-    a_sig = 1.0 - c_sig
-    if c == c_sig:
-        return a_sig * (k + 1) * c ** (k + 1)
-    return a_sig * c * (c_sig ** (k + 1) - c ** (k + 1)) / (c_sig - c)
+    return df.groupBy(by).applyInPandas(run, schema)
 
 
-def _macd_local(x: np.ndarray, spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fast and slow averages and the signal of their difference, started on the piece's first row."""
-    fast, slow, signal = spans
-    yf, ys = ema_values(x, fast), ema_values(x, slow)
-    return yf, ys, ema_values(yf - ys, signal)
-
-
-def _macd_corrected(yf, ys, sl, k, d_f: float, d_s: float, s_p: float, spans):
-    """MACD line and signal at piece offsets ``k`` once the carried-in values are known.
-
-    ``d_f`` and ``d_s`` are the true fast and slow averages before the piece
-    minus its first price; ``s_p`` is the true signal before the piece.
-    """
-    cf, cs, cg = (decay(s) for s in spans)
-    line = yf - ys + cf ** (k + 1) * d_f - cs ** (k + 1) * d_s
-    sig = sl + cg ** (k + 1) * s_p + d_f * signal_gain(cf, cg, k) - d_s * signal_gain(cs, cg, k)
-    return line, sig
-
-
-def _geometric(c: float, c_sig: float, m: Column) -> Column:
-    """``sum_{t=0..m} c_sig^(m-t) c^t`` for a column ``m >= -1``."""
-    if c == c_sig:
-        return (m + 1) * F.pow(F.lit(c), m)
-    return (F.pow(F.lit(c_sig), m + 1) - F.pow(F.lit(c), m + 1)) / F.lit(c_sig - c)
-
-
-def _piece_ends(pieces: DataFrame, value: str, by: str, weights: dict[str, Column]) -> DataFrame:
-    """First value and weighted sums of ``value`` per (ticker, piece).
-
-    Every piece but a ticker's last holds exactly ``chunk_rows`` rows, and only
-    those pieces pass values on, so the last local averages of a piece are
-    fixed linear combinations of its values: plain sums that combine on the
-    map side.
-    """
-    x = F.col(value)
-    return (
-        pieces.where(F.col(OWN))
-        .groupBy(by, PIECE)
-        .agg(
-            F.min_by(value, POS).alias("_x0"),
-            *(F.sum(x * w).alias(name) for name, w in weights.items()),
-        )
-    )
-
-
-def _offset(chunk_rows: int) -> tuple[Column, int]:
-    """Row offset inside the piece and the offset of a full piece's last row."""
-    return F.col(POS) - F.col(PIECE) * F.lit(chunk_rows), chunk_rows - 1
-
-
-def _ema_end_weight(c: float, chunk_rows: int) -> Column:
-    """Weight of each value in the last local average of a full piece."""
-    k, last = _offset(chunk_rows)
-    return F.when(k == 0, F.lit(c**last)).otherwise(F.lit(1.0 - c) * F.pow(F.lit(c), F.lit(last) - k))
-
-
-def _signal_end_weight(spans, chunk_rows: int) -> Column:
-    """Weight of each value in the last local signal of a full piece."""
-    cf, cs, cg = (decay(s) for s in spans)
-    ag = 1.0 - cg
-    k, last = _offset(chunk_rows)
-    m = F.lit(last) - k
-    first = F.lit(ag) * (F.lit(cf) * _geometric(cf, cg, F.lit(last - 1)) - F.lit(cs) * _geometric(cs, cg, F.lit(last - 1)))
-    rest = F.lit(ag) * (F.lit(1.0 - cf) * _geometric(cf, cg, m) - F.lit(1.0 - cs) * _geometric(cs, cg, m))
-    return F.when(k == 0, first).otherwise(rest)
-
-
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
-def _key_starts(keys: list[np.ndarray], previous) -> tuple[np.ndarray, object]:
-    """Flags rows that start a new key run, given the last key of the batch before."""
-    n = len(keys[0])
-    new = np.zeros(n, dtype=bool)
-    if n:
-        new[0] = previous is None or any(k[0] != p for k, p in zip(keys, previous))
-        for k in keys:
-            new[1:] |= k[1:] != k[:-1]
-    last = tuple(k[-1] for k in keys) if n else previous
-    return new, last
-
-
-def affine_scan(
-    steps: DataFrame, by: str, a: np.ndarray, b_cols: list[str], keep: list[str], scan_rows: int = SCAN_ROWS
-) -> DataFrame:
-    """State before each piece of ``s[p] = a @ s[p-1] + b[p]`` with ``s[-1] = 0``, per ticker.
-
-    ``steps`` holds one row per (ticker, piece) with the vector ``b`` in
-    ``b_cols``. The result has ``_s0``, ``_s1``, ... for the state before the
-    piece, plus the ``keep`` columns. Pieces are scanned in runs of
-    ``scan_rows`` from a zero start; a scan over one row per run gives every
-    run its true start ``t``, and ``a^j @ t`` corrects the run's j-th piece.
-    Each scan streams through partitions sorted by key with ``mapInPandas``,
-    so a task holds one Arrow batch, and a ticker's runs spread over tasks.
-    """
-    a = np.asarray(a, dtype="float64")
-    d = len(b_cols)
-    loc = [f"_loc{i}" for i in range(d)]
-    aft = [f"_aft{i}" for i in range(d)]
-    begin = [f"_t{i}" for i in range(d)]
-    out = [f"_s{i}" for i in range(d)]
-    key = steps.schema[by].dataType
-    kept = [(c, steps.schema[c].dataType) for c in keep]
-    double = T.DoubleType()
-
-    def within(batches):
-        state, last = np.zeros(d), None
-        for pdf in batches:
-            b = pdf[b_cols].to_numpy(dtype="float64")
-            new, last = _key_starts([pdf[by].to_numpy(), pdf["_run"].to_numpy()], last)
-            before, after = np.empty_like(b), np.empty_like(b)
-            for i in range(len(b)):
-                if new[i]:
-                    state = np.zeros(d)
-                before[i] = state
-                state = a @ state + b[i]
-                after[i] = state
-            res = pdf[[by, PIECE, "_run", *keep]].copy()
-            for j in range(d):
-                res[loc[j]], res[aft[j]] = before[:, j], after[:, j]
-            yield res
-
-    level1 = (
-        steps.withColumn("_run", F.floor(F.col(PIECE) / F.lit(scan_rows)))
-        .repartition(by, "_run")
-        .sortWithinPartitions(by, "_run", PIECE)
-        .mapInPandas(
-            within,
-            _schema((by, key), (PIECE, T.LongType()), ("_run", T.LongType()), *kept, *((c, double) for c in loc + aft)),
-        )
-    )
-    runs = level1.groupBy(by, "_run").agg(F.count(F.lit(1)).alias("_m"), *(F.max_by(c, PIECE).alias(c) for c in aft))
-
-    def across(batches):
-        t, last = np.zeros(d), None
-        for pdf in batches:
-            ends = pdf[aft].to_numpy(dtype="float64")
-            sizes = pdf["_m"].to_numpy()
-            new, last = _key_starts([pdf[by].to_numpy()], last)
-            starts = np.empty_like(ends)
-            for i in range(len(ends)):
-                if new[i]:
-                    t = np.zeros(d)
-                starts[i] = t
-                t = np.linalg.matrix_power(a, int(sizes[i])) @ t + ends[i]
-            res = pdf[[by, "_run"]].copy()
-            for j in range(d):
-                res[begin[j]] = starts[:, j]
-            yield res
-
-    starts = (
-        runs.repartition(by)
-        .sortWithinPartitions(by, "_run")
-        .mapInPandas(across, _schema((by, key), ("_run", T.LongType()), *((c, double) for c in begin)))
-    )
-
-    def correct(batches):
-        carry, last = np.zeros(d), None
-        for pdf in batches:
-            local = pdf[loc].to_numpy(dtype="float64")
-            first = pdf[begin].to_numpy(dtype="float64")
-            new, last = _key_starts([pdf[by].to_numpy(), pdf["_run"].to_numpy()], last)
-            states = np.empty_like(local)
-            for i in range(len(local)):
-                if new[i]:
-                    carry = first[i].copy()
-                states[i] = local[i] + carry
-                carry = a @ carry
-            res = pdf[[by, PIECE, *keep]].copy()
-            for j in range(d):
-                res[out[j]] = states[:, j]
-            yield res
-
-    return (
-        level1.join(starts, [by, "_run"])
-        .repartition(by, "_run")
-        .sortWithinPartitions(by, "_run", PIECE)
-        .mapInPandas(correct, _schema((by, key), (PIECE, T.LongType()), *kept, *((c, double) for c in out)))
-    )
-
-
-def macd_carries(
-    pieces: DataFrame, spans=MACD_SPANS, value: str = "adj_close", by: str = "ticker", chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
-    """Per (ticker, piece): what the pieces before it carry into its MACD.
-
-    The true fast and slow averages and signal at the end of a full piece are
-    ``a @ (their values at the end of the piece before) + b``, with a fixed
-    matrix ``a`` and ``b`` from the piece's own weighted sums, so the carries
-    come from :func:`affine_scan`. The first piece of a ticker carries nothing.
-    """
-    cf, cs, cg = (decay(s) for s in spans)
-    weights = {
-        "_yf": _ema_end_weight(cf, chunk_rows),
-        "_ys": _ema_end_weight(cs, chunk_rows),
-        "_sl": _signal_end_weight(spans, chunk_rows),
-    }
-    ends = _piece_ends(pieces, value, by, weights)
-    last = chunk_rows - 1
-    full_f, full_s, full_g = cf**chunk_rows, cs**chunk_rows, cg**chunk_rows
-    gain_f, gain_s = float(signal_gain(cf, cg, last)), float(signal_gain(cs, cg, last))
-    a = np.array([[full_f, 0.0, 0.0], [0.0, full_s, 0.0], [gain_f, -gain_s, full_g]])
-    later = (F.col(PIECE) > 0).cast("double") * F.col("_x0")
-    steps = ends.select(
-        by,
-        PIECE,
-        "_x0",
-        (F.col("_yf") - F.lit(full_f) * later).alias("_bf"),
-        (F.col("_ys") - F.lit(full_s) * later).alias("_bs"),
-        (F.col("_sl") - F.lit(gain_f - gain_s) * later).alias("_bg"),
-    )
-    before = affine_scan(steps, by, a, ["_bf", "_bs", "_bg"], ["_x0"])
-    first = F.col(PIECE) == 0
-    return before.select(
-        by,
-        PIECE,
-        F.when(first, F.lit(0.0)).otherwise(F.col("_s0") - F.col("_x0")).alias("_df"),
-        F.when(first, F.lit(0.0)).otherwise(F.col("_s1") - F.col("_x0")).alias("_ds"),
-        F.when(first, F.lit(0.0)).otherwise(F.col("_s2")).alias("_sp"),
-    )
-
-
-def apply_macd(
-    rows: DataFrame,
-    carries: DataFrame | None,
-    spans=MACD_SPANS,
-    value: str = "adj_close",
-    by: str = "ticker",
-    sort: str = POS,
-):
-    """Add ``macd`` and ``macd_signal`` to the rows of each piece, carries included.
-
-    ``rows`` holds each row once (no look-back copies); an ``_own`` column is
-    dropped. Without ``carries``, each ticker is one group sorted by ``sort``.
-    """
-    carried = carries is not None
-    keys = [by, PIECE] if carried else [by]
-    joined = rows.join(carries, keys) if carried else rows
-    names = [c for c in rows.columns if c != OWN]
-    out_schema = T.StructType(
-        [rows.schema[c] for c in names]
-        + [T.StructField("macd", T.DoubleType()), T.StructField("macd_signal", T.DoubleType())]
-    )
-
-    def per_piece(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort, kind="mergesort")
-        yf, ys, sl = _macd_local(pdf[value].to_numpy(dtype="float64"), spans)
-        out = pdf[names].copy()
-        if not carried:
-            out["macd"], out["macd_signal"] = yf - ys, sl
-            return out
-        k = np.arange(len(pdf), dtype="float64")
-        carry = (float(pdf["_df"].iloc[0]), float(pdf["_ds"].iloc[0]), float(pdf["_sp"].iloc[0]))
-        out["macd"], out["macd_signal"] = _macd_corrected(yf, ys, sl, k, *carry, spans)
-        return out
-
-    return joined.groupBy(*keys).applyInPandas(per_piece, out_schema)
-
-
-def ema_carries(
-    pieces: DataFrame, span: int, value: str = "adj_close", by: str = "ticker", chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
-    """Per (ticker, piece): the true average before the piece minus the piece's first value."""
-    c = decay(span)
-    full = c**chunk_rows
-    ends = _piece_ends(pieces, value, by, {"_y": _ema_end_weight(c, chunk_rows)})
-    later = (F.col(PIECE) > 0).cast("double") * F.col("_x0")
-    steps = ends.select(by, PIECE, "_x0", (F.col("_y") - F.lit(full) * later).alias("_b"))
-    before = affine_scan(steps, by, np.array([[full]]), ["_b"], ["_x0"])
-    d = F.when(F.col(PIECE) == 0, F.lit(0.0)).otherwise(F.col("_s0") - F.col("_x0"))
-    return before.select(by, PIECE, d.alias("_d"))
-
-
-def apply_ema(
-    rows: DataFrame,
-    carries: DataFrame | None,
-    span: int,
-    out: str,
-    value: str = "adj_close",
-    by: str = "ticker",
-    sort: str = POS,
-):
-    """Add ``out``, the exponential average of ``value``, to the rows of each piece."""
-    c = decay(span)
-    carried = carries is not None
-    keys = [by, PIECE] if carried else [by]
-    joined = rows.join(carries, keys) if carried else rows
-    names = [c for c in rows.columns if c != OWN]
-    out_schema = T.StructType([rows.schema[c] for c in names] + [T.StructField(out, T.DoubleType())])
-
-    def per_piece(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort, kind="mergesort")
-        y = ema_values(pdf[value].to_numpy(dtype="float64"), span)
-        if carried:
-            k = np.arange(len(pdf), dtype="float64")
-            y = y + c ** (k + 1) * float(pdf["_d"].iloc[0])
-        result = pdf[names].copy()
-        result[out] = y
-        return result
-
-    return joined.groupBy(*keys).applyInPandas(per_piece, out_schema)
-
-
-def ema(
-    df: DataFrame,
-    span: int = 26,
-    value: str = "adj_close",
-    by: str = "ticker",
-    order: str = "date",
-    chunk_rows: int | None = None,
-    whole_rows: int | None = None,
-) -> DataFrame:
+def ema(df: DataFrame, span: int = 26, value: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
     """``ema_{span}`` of ``value`` per ticker over its whole history; no warm-up gap."""
-    if whole_histories_fit(df, by, whole_rows):
-        return apply_ema(df, None, span, f"ema_{span}", value, by, sort=order)
-    chunk_rows = chunk_rows or CHUNK_ROWS
-    pieces = with_history(df, 0, by, order, chunk_rows)
-    carries = ema_carries(pieces, span, value, by, chunk_rows)
-    return _done(apply_ema(pieces, carries, span, f"ema_{span}", value, by))
+    return _per_ticker(df, [f"ema_{span}"], lambda x: [ema_values(x, span)], value, by, order)
 
 
-def macd(
-    df: DataFrame,
-    spans=MACD_SPANS,
-    value: str = "adj_close",
-    by: str = "ticker",
-    order: str = "date",
-    chunk_rows: int | None = None,
-    whole_rows: int | None = None,
-) -> DataFrame:
+def macd(df: DataFrame, spans=MACD_SPANS, value: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
     """``macd = EMA_fast - EMA_slow`` and ``macd_signal = EMA_signal(macd)``.
 
     Both start at 0 on a ticker's first row and are never NULL.
     """
-    if whole_histories_fit(df, by, whole_rows):
-        return apply_macd(df, None, spans, value, by, sort=order)
-    chunk_rows = chunk_rows or CHUNK_ROWS
-    pieces = with_history(df, 0, by, order, chunk_rows)
-    carries = macd_carries(pieces, spans, value, by, chunk_rows)
-    return _done(apply_macd(pieces, carries, spans, value, by))
+    fast, slow, signal = spans
 
+    def lines(x: np.ndarray) -> list[np.ndarray]:
+        line = ema_values(x, fast) - ema_values(x, slow)
+        return [line, ema_values(line, signal)]
 
-def engineer_features(
-    prices: DataFrame,
-    price: str = "adj_close",
-    by: str = "ticker",
-    order: str = "date",
-    chunk_rows: int | None = None,
-    whole_rows: int | None = None,
-) -> DataFrame:
+    return _per_ticker(df, ["macd", "macd_signal"], lines, value, by, order)
+
+
+def engineer_features(prices: DataFrame, price: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
     """All fourteen indicators for every price row, warm-up rows included.
 
-    ``prices`` must hold one row per (date, ticker) with a price. When every
-    history fits ``whole_rows`` (checked by one aggregate), all windows share
-    one exchange on ticker and the MACD pass reuses it. Otherwise, after the
-    numbering, one exchange on (ticker, piece) serves every window and the
-    MACD passes.
+    ``prices`` must hold one row per (date, ticker) with a price.
     """
-    base = prices.select(order, by, price)
-
-    def step(d, keys, pos):
-        d = d.withColumns(_return_columns(price, RETURN_HORIZONS, keys, pos))
-        d = d.withColumns(_vol_columns("ret_1d", VOL_WINDOWS, keys, pos))
-        return _with_rsi(d, RSI_WINDOW, price, keys, pos)
-
-    if whole_histories_fit(base, by, whole_rows):
-        return apply_macd(step(base, [by], order), None, MACD_SPANS, price, by, sort=order).select(*FEATURE_COLUMNS)
-    chunk_rows = chunk_rows or CHUNK_ROWS
-    history = max(max(RETURN_HORIZONS), max(VOL_WINDOWS) + 1, RSI_WINDOW + 1)
-    pieces = with_history(base, history, by, order, chunk_rows)
-    carries = macd_carries(pieces, MACD_SPANS, price, by, chunk_rows)
-    windowed = step(pieces, [by, PIECE], POS).where(F.col(OWN)).drop(OWN)
-    return apply_macd(windowed, carries, MACD_SPANS, price, by).select(*FEATURE_COLUMNS)
+    rows = prices.select(order, by, price).withColumns(_return_columns(price, RETURN_HORIZONS, by, order))
+    rows = rows.withColumns(_vol_columns("ret_1d", VOL_WINDOWS, by, order))
+    return macd(_with_rsi(rows, RSI_WINDOW, price, by, order), MACD_SPANS, price, by, order).select(*FEATURE_COLUMNS)
 
 
 def complete_cases(features: DataFrame, columns: list[str] | None = None) -> DataFrame:

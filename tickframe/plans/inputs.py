@@ -25,6 +25,11 @@ def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_bars(spark, tables.table_path(tables_dir, "bars"))
 
 
+def raw_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar rows exactly as delivered."""
+    return tables.read_raw_bars(spark, tables.table_path(tables_dir, "bars"))
+
+
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_listings(spark, tables.table_path(tables_dir, "listings"))
 

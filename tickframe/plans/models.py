@@ -174,7 +174,8 @@ def run_mlp_job(spark: SparkSession, cluster_table: DataFrame, out: str) -> Data
     metrics = evaluation.binary_metrics(F.col("true_label"), F.col("predicted"), predictions)
     storage.write_parquet(metrics, f"{out}/metrics.parquet")
     report = evaluation.classification_report(
-        predictions.select(F.col("true_label").alias("label"), F.col("predicted").alias("prediction"))
+        predictions.select(F.col("true_label").alias("label"), F.col("predicted").alias("prediction")),
+        names={0: "rest", 1: "up"},
     )
     storage.write_parquet(report, f"{out}/report.parquet")
     storage.write_parquet(history_table(spark, fit), f"{out}/history.parquet")

@@ -159,14 +159,14 @@ PRICE_HISTORY_SQL = (
 
 VALID_PRICES_SQL = _with(CLEAN_BARS_CTE) + "SELECT date, ticker, adj_close FROM clean_bars WHERE adj_close IS NOT NULL"
 
-LOOKBACK_FILTER_SQL = _with(CLEAN_BARS_CTE) + (
-    "SELECT * FROM clean_bars WHERE date >= DATE '2024-06-28' - INTERVAL 735 DAY AND date < DATE '2024-06-28'"
+LOOKBACK_FILTER_SQL = (
+    "SELECT * FROM bars WHERE date >= DATE '2024-06-28' - INTERVAL 735 DAY AND date < DATE '2024-06-28'"
 )
 
 NORMALIZE_SYMBOLS_SQL = "SELECT listing_id, symbol, replace(upper(trim(symbol)), '.', '-') AS ticker FROM listings"
 
-UNIVERSE_FILTER_SQL = _with(CLEAN_BARS_CTE, MEMBERS_CTE) + (
-    "SELECT * FROM clean_bars WHERE ticker IN (SELECT ticker FROM members)"
+UNIVERSE_FILTER_SQL = _with(MEMBERS_CTE) + (
+    "SELECT * FROM bars WHERE ticker IN (SELECT ticker FROM members)"
 )
 
 INDEX_LONG_SQL = "\nUNION ALL\n".join(
@@ -187,8 +187,8 @@ SINGLE_SERIES_PRICES_SQL = (
     f"(SELECT date, {_nan_null('close')} FROM single_bars) WHERE close IS NOT NULL"
 )
 
-UNION_BATCHES_SQL = _with(CLEAN_BARS_CTE) + (
-    "SELECT 'bars' AS source, date, ticker, open, high, low, close, adj_close, volume, download_id, fetched_at FROM clean_bars\n"
+UNION_BATCHES_SQL = (
+    "SELECT 'bars' AS source, date, ticker, open, high, low, close, adj_close, volume, download_id, fetched_at FROM bars\n"
     "UNION ALL\n"
     "SELECT 'single', date, 'SINGLE', o, h, l, c, c, v, NULL, NULL FROM ("
     f"SELECT date, {_nan_null('open').replace(' AS open', ' AS o')}, {_nan_null('high').replace(' AS high', ' AS h')}, "

@@ -19,7 +19,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -27,7 +27,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_KEY} is not set; point it at shared storage the whole cluster can reach"
             )
         root = tempfile.mkdtemp(prefix="tickframe-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -72,9 +72,14 @@ def clean_double(c: str | Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
+def read_raw_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Bar rows as delivered, one per (date, ticker, download), NaN included."""
+    return spark.read.schema(BARS_SCHEMA).parquet(path)
+
+
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bar rows, one per (date, ticker, download), with NaN as NULL."""
-    return nan_to_null(spark.read.schema(BARS_SCHEMA).parquet(path), BAR_FIELDS)
+    """Bar rows, one per (date, ticker, download), with NaN as NULL."""
+    return nan_to_null(read_raw_bars(spark, path), BAR_FIELDS)
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
