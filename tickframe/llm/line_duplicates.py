@@ -1,9 +1,15 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words. Two lines of Jaccard similarity 0.8 or more must
-share one of the few rarest words of each, so only these are joined (the prefix
-filter). Where in the two prefixes the shared word stands and how long the lines
-are rules out most pairs that are left; the full sets decide about the others.
+A line is the set of its words, ordered by rarity. Two lines of Jaccard
+similarity 0.8 or more must share one of the few rarest words of each, so only
+lines that meet at such a word are compared (the prefix filter). Most of these
+pairs fall to bounds that need no full set: how long the two lines are, where in
+them the shared word stands, and a sketch of 128 parity bits, which differs in no
+more places than the sets do. The full sets decide about the others.
+
+One earlier match is enough to remove a line. So each line first brings forward
+only the earlier line whose sketch is closest. Where that one is not similar and
+there were others, all of them are verified.
 
 Words are ordered by how often their bucket of hashes occurs in the corpus. Any
 order common to all lines gives the exact result; a rare-first one keeps the
@@ -13,10 +19,8 @@ groups small. The bucket table has a fixed size and is broadcast.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -26,118 +30,203 @@ from tickframe.llm.words import Ragged, WordHasher, mix64, small_slices
 from tickframe.operators.joins import bounded_broadcast
 from tickframe.session import cut_lineage
 
-BUCKETS = 1 << 20
+BUCKET_BITS = 20
 
 # Lines that share a word and are compared in one task.
-BLOCK_LINES = 2_000
+BLOCK_LINES = 20_000
 
+# Rows that a task compares at once, unless a group is larger.
+STEP_ROWS = 100_000
 
-def _lines(part: pa.RecordBatch, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """Row and number of every line of a batch, and its distinct words."""
-    lines = pc.split_pattern(pc.fill_null(part.column("text").cast(pa.large_string()), ""), "\n")
-    per_text = pc.list_value_length(lines).to_numpy(zero_copy_only=False)
-    words, offsets = hasher.words(lines.flatten())
-    line = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    order = np.lexsort((words, line))
-    words, line = words[order], line[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    ends = np.concatenate([[0], np.cumsum(np.bincount(line[new], minlength=len(offsets) - 1))])
-    row = np.repeat(np.arange(len(per_text)), per_text)
-    number = np.arange(len(row)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    return row, number, Ragged(words[new], ends)
+PLACE = ["doc_id", "line"]
+
+
+def _bucket(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher, total = WordHasher(), np.zeros(BUCKETS, np.int64)
+    hasher, total = WordHasher(), np.zeros(1 << BUCKET_BITS, np.int64)
     for batch in batches:
         for part in small_slices(batch, "text"):
-            total += np.bincount((_lines(part, hasher)[2].values % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+            total += np.bincount(_bucket(hasher.words(part.column("text")).values), minlength=len(total))
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
 
 
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """The rank of every bucket of words, the rarest first."""
+    counts = texts.select("text").mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(1 << BUCKET_BITS, np.int64)
+    total[counts["bucket"].to_numpy(np.int64)] = counts["n"]
+    rank = np.empty(len(total), np.uint64)
+    rank[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.uint64)
+    return rank
+
+
+def _lines(part: pa.RecordBatch, hasher: WordHasher, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """Row and number of every line of a batch, and its distinct words from rare to frequent.
+
+    A word's code is its hash with the bucket replaced by the bucket's rank, so codes sort by rarity.
+    """
+    lines = pc.split_pattern(pc.fill_null(part.column("text").cast(pa.large_string()), ""), "\n")
+    per_text = pc.list_value_length(lines).to_numpy(zero_copy_only=False)
+    words, offsets = hasher.words(lines.flatten())
+    below = np.uint64(64 - BUCKET_BITS)
+    codes = rank[_bucket(words)] << below | words & ((np.uint64(1) << below) - np.uint64(1))
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        codes[a:b].sort()
+    new = np.ones(len(codes), bool)
+    new[1:] = codes[1:] != codes[:-1]
+    new[offsets[:-1][np.diff(offsets) > 0]] = True
+    row = np.repeat(np.arange(len(per_text)), per_text)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    return row, number, Ragged(codes[new], np.concatenate([[0], np.cumsum(new)])[offsets])
+
+
 def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
     """How many of a line's rarest words must contain one that a similar line has in its own."""
     return size - (size * percent + 99) // 100 + 1
 
 
-def _prefixes(frequency, percent: int):
-    """Every line's place, size, identity and rarest words."""
+def sketch(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Two times 64 bits for every non-empty set: whether an odd number of its words fall on each."""
+    bit = np.uint64(1) << (words & np.uint64(63))
+    upper = (words & np.uint64(64)) > 0
+    return [np.bitwise_xor.reduceat(np.where(upper == half, bit, np.uint64(0)), starts) if len(starts) else bit for half in (False, True)]
+
+
+def _described(rank, percent: int):
+    """Every line's place, size, identity, sketch and rarest words; lines without words are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for part in small_slices(batch, "text"):
-                row, number, (words, ends) = _lines(part, hasher)
-                size = np.diff(ends)
-                filled = np.flatnonzero(size)
-                row, number, size, starts = row[filled], number[filled], size[filled], ends[filled]
-                key = np.add.reduceat(mix64(words), starts) if len(filled) else words[:0]
-                line = np.repeat(np.arange(len(filled)), size)
-                words = words[np.lexsort((words, frequency.value[(words % np.uint64(BUCKETS)).astype(np.int64)], line))]
+                row, number, (words, ends) = _lines(part, hasher, rank.value)
+                filled = np.flatnonzero(np.diff(ends))
+                size, starts = np.diff(ends)[filled], ends[filled]
+                key = np.add.reduceat(mix64(words), starts) if len(filled) else words
                 length = prefix_length(size, percent)
                 rare = words[np.arange(len(words)) - np.repeat(starts, size) < np.repeat(length, size)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id").take(pa.array(row)),
-                        pa.array(number.astype(np.int32)),
-                        pa.array(size.astype(np.int32)),
-                        pa.array(mix64(key).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(rare.view(np.int64))),
-                    ],
-                    ["doc_id", "line", "size", "key", "rare"],
-                )
+                columns = [
+                    part.column("doc_id").take(pa.array(row[filled])),
+                    pa.array(number[filled].astype(np.int32)),
+                    pa.array(size.astype(np.int32)),
+                    *(pa.array(x.view(np.int64)) for x in (key, *sketch(words, starts))),
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(rare.view(np.int64))),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "size", "key", "low", "high", "rare"])
 
     return run
 
 
-def _sets_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word sets of the lines whose numbers stand in ``wanted``."""
-    hasher = WordHasher()
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """Sorted rows as arrays, cut only between groups; ``group`` numbers the groups."""
+    held, rows = [], 0
+
+    def arrays(table: pa.Table) -> dict[str, np.ndarray]:
+        found = {name: table.column(name).to_numpy() for name in table.column_names}
+        new = np.ones(len(table), bool)
+        new[1:] = (np.diff(found["word"]) != 0) | (np.diff(found["pair"]) != 0)
+        return found | {"group": np.cumsum(new)}
+
     for batch in batches:
-        for part in small_slices(batch, "text"):
-            row, number, (words, ends) = _lines(part, hasher)
-            wanted = {(r, n) for r, lines in enumerate(part.column("wanted").to_pylist()) for n in lines}
-            at = [k for k, place in enumerate(zip(row.tolist(), number.tolist(), strict=True)) if place in wanted]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id").take(pa.array(row[at])),
-                    pa.array(number[at].astype(np.int32)),
-                    pa.array([words[ends[k] : ends[k + 1]].tobytes() for k in at], pa.binary()),
-                ],
-                ["doc_id", "line", "words"],
-            )
-
-
-def later_matches(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets, given in order, are similar to an earlier one."""
-    size = np.array([len(s) for s in sets])
-    _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.cumsum(size) - size
-    marked, matched = np.zeros(int(tokens.max()) + 1, bool), np.zeros(len(sets), bool)
-    for k in range(len(sets) - 1):
-        own = tokens[starts[k] : starts[k] + size[k]]
-        marked[own] = True
-        shared = np.add.reduceat(marked[tokens[starts[k + 1] :]], starts[k + 1 :] - starts[k + 1], dtype=np.int64)
-        marked[own] = False
-        matched[k + 1 :] |= 100 * shared >= percent * (size[k] + size[k + 1 :] - shared)
-    return matched
-
-
-def _compare(percent: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch[["word", "pair", "doc_id", "line", "key", "words"]].itertuples(index=False))
-        for _, group in groupby(rows, key=lambda r: r[:2]):
-            group = list(group)
-            if len(group) > 1:
-                matched = later_matches([np.frombuffer(r.words, np.uint64) for r in group], percent)
-                if matched.any():
-                    yield pd.DataFrame({"key": [r.key for r, m in zip(group, matched, strict=True) if m]})
+        held.append(batch)
+        rows += len(batch)
+        if rows >= STEP_ROWS:
+            table = pa.Table.from_batches(held)
+            found = arrays(table)
+            cut = int(np.searchsorted(found["group"], found["group"][-1]))
+            if cut:
+                yield {name: values[:cut] for name, values in found.items()}
+            held = table.slice(cut).to_batches()
+            rows = 0
+    if held:
+        yield arrays(pa.Table.from_batches(held))
+
+
+def _close_pairs(at: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Later line, earlier line and distance of sketches of every pair that may be similar.
+
+    Rows are sorted by size within a group, so a row is done with its group once the
+    other one is too long. No row comes up twice as the later line of one yield.
+    """
+    size, position, group, doc, line = at["size"], at["position"], at["group"], at["doc_id"], at["line"]
+    a, step = np.arange(len(size)), 0
+    while len(a):
+        step += 1
+        a = a[a + step < len(size)]
+        b = a + step
+        near = (group[a] == group[b]) & (100 * size[a] >= percent * size[b])
+        a, b = a[near], b[near]
+        both = size[a] + size[b]
+        shared = -(-percent * both // (100 + percent))
+        apart = np.bitwise_count(at["low"][a] ^ at["low"][b]).astype(np.int64) + np.bitwise_count(at["high"][a] ^ at["high"][b])
+        left = np.minimum(size[a] - position[a], size[b] - position[b])
+        close = (apart <= both - 2 * shared) & (left >= shared)
+        x, y, apart = a[close], b[close], apart[close]
+        first = (doc[x] < doc[y]) | ((doc[x] == doc[y]) & (line[x] < line[y]))
+        yield y[first], x[first], apart[first]
+        yield x[~first], y[~first], apart[~first]
+
+
+def _candidates(percent: int, every: bool):
+    """For each line of a group the closest earlier one and how many there are, or else every one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at in _whole_groups(batches):
+            at = {name: values.astype(np.int64) for name, values in at.items()} | {k: at[k].view(np.uint64) for k in ("low", "high")}
+
+            def found(later, earlier, apart, n, at=at):
+                values = [at["doc_id"][later], at["line"][later], apart, at["doc_id"][earlier], at["line"][earlier], n]
+                return pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["doc_id", "line", "apart", "doc_id2", "line2", "n"])
+
+            best, nearest, n = np.full(len(at["size"]), 999), np.zeros(len(at["size"]), np.int64), np.zeros(len(at["size"]), np.int64)
+            for later, earlier, apart in _close_pairs(at, percent):
+                if every:
+                    yield found(later, earlier, apart, np.ones(len(later), np.int64))
+                    continue
+                n[later] += 1
+                closer = apart < best[later]
+                best[later[closer]], nearest[later[closer]] = apart[closer], earlier[closer]
+            later = np.flatnonzero(n)
+            yield found(later, nearest[later], best[later], n[later])
 
     return run
 
 
+def _sets_of_lines(rank):
+    """The word sets of the lines whose numbers stand in ``wanted``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for part in small_slices(batch, "text"):
+                row, number, (words, ends) = _lines(part, hasher, rank.value)
+                wanted, of = part.column("wanted"), pc.list_parent_indices(part.column("wanted")).to_numpy()
+                at = np.searchsorted(row, of) + wanted.flatten().to_numpy()
+                size = np.diff(ends)[at]
+                stops = np.cumsum(size)
+                inside = np.arange(size.sum()) + np.repeat(ends[at] - (stops - size), size)
+                sets = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], stops]).astype(np.int32)), pa.array(words[inside].view(np.int64)))
+                columns = [part.column("doc_id").take(pa.array(of)), pa.array(number[at].astype(np.int32)), sets]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "words"])
+
+    return run
+
+
+def _similar(texts: DataFrame, pairs: DataFrame, rank, percent: int) -> DataFrame:
+    """Those ``pairs`` of lines whose full sets are similar enough."""
+    places = pairs.select(*PLACE).union(pairs.select("doc_id2", "line2")).distinct()
+    wanted = cut_lineage(places.groupBy("doc_id").agg(F.collect_list("line").alias("wanted")))
+    sets = cut_lineage(texts.join(bounded_broadcast(wanted), "doc_id").mapInArrow(_sets_of_lines(rank), "doc_id long, line int, words array<long>"))
+    other = sets.toDF("doc_id2", "line2", "words2")
+    shared = F.size(F.array_intersect("words", "words2"))
+    alike = 100 * shared >= percent * (F.size("words") + F.size("words2") - shared)
+    return pairs.join(sets, PLACE).join(other, ["doc_id2", "line2"]).where(alike).select(*PLACE)
+
+
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that is similar to an earlier one.
 
@@ -148,38 +237,41 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     null texts, are never repeated lines.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    counts = texts.mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(BUCKETS, np.int64)
-    frequency[counts["bucket"].to_numpy(np.int64)] = counts["n"]
-    frequency = documents.sparkSession.sparkContext.broadcast(frequency)
-
-    lines = cut_lineage(texts.mapInArrow(_prefixes(frequency, percent), "doc_id long, line int, size int, key long, rare array<long>"))
-    firsts = cut_lineage(lines.groupBy("key", "size").agg(F.min(F.struct("doc_id", "line")).alias("first")))
-
-    # Words in the prefixes of several different lines; a pair differs in length by a fifth at most.
-    prefix = lines.select("key", F.explode("rare").alias("word")).distinct()
-    crowded = prefix.groupBy("word").agg(F.count("*").alias("lines")).where("lines > 1")
-    met = cut_lineage(prefix.join(crowded, "word"))
-    places = met.select("key").distinct().join(firsts, "key").select("key", "first.*")
-    wanted = places.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    sets = texts.join(bounded_broadcast(cut_lineage(wanted)), "doc_id").mapInArrow(_sets_of_lines, "doc_id long, line int, words binary")
-    known = cut_lineage(sets.join(places, ["doc_id", "line"]))
+    rank = documents.sparkSession.sparkContext.broadcast(_rarity(texts))
+    schema = "doc_id long, line int, size int, key long, low long, high long, rare array<long>"
+    lines = cut_lineage(texts.mapInArrow(_described(rank, percent), schema))
+    firsts = cut_lineage(lines.groupBy("key", "size").agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*"))
 
     # Every two blocks of a crowded word's lines meet in one task.
-    blocks = F.ceil(F.col("lines") / BLOCK_LINES).cast("int")
-    dealt = met.select("word", "key", blocks.alias("blocks"), F.pmod(F.xxhash64("key"), blocks).cast("int").alias("block"))
-    partner = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    pair = F.greatest("block", "partner") * F.col("blocks") + F.least("block", "partner")
-    groups = dealt.withColumn("partner", F.explode(partner)).select("word", pair.alias("pair"), "key").join(known, "key")
-    matched = (
-        groups.repartition("word", "pair")
-        .sortWithinPartitions("word", "pair", "doc_id", "line")
-        .mapInPandas(_compare(percent), "key long")
-        .distinct()
-        .withColumn("matched", F.lit(True))
+    entries = lines.join(firsts, PLACE, "left_semi").select(*PLACE, "size", "low", "high", F.posexplode("rare").alias("position", "word"))
+    crowded = entries.groupBy("word").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks")).where("blocks > 1")
+    block = F.pmod(F.xxhash64(*PLACE), F.col("blocks")).cast("int")
+    partners = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block)
+    pairs = F.transform(partners, lambda other: F.greatest(block, other) * F.col("blocks") + F.least(block, other))
+    dealt = entries.join(bounded_broadcast(cut_lineage(crowded)), "word", "left").withColumn(
+        "pair", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(F.array(F.lit(0))))
+    )
+
+    def met(rows: DataFrame, every: bool) -> DataFrame:
+        together = rows.drop("blocks").repartition("word", "pair").sortWithinPartitions("word", "pair", "size")
+        return together.mapInArrow(_candidates(percent, every), "doc_id long, line long, apart long, doc_id2 long, line2 long, n long").withColumns(
+            {"line": F.col("line").cast("int"), "line2": F.col("line2").cast("int")}
+        )
+
+    other = F.struct("doc_id2", "line2")
+    closest = cut_lineage(
+        met(dealt, every=False).groupBy(*PLACE).agg(
+            F.min(F.struct("apart", "doc_id2", "line2")).alias("best"), ((F.max("n") > 1) | (F.min(other) != F.max(other))).alias("others")
+        ).select(*PLACE, "best.doc_id2", "best.line2", "others")
     )
-    again = F.struct("doc_id", "line") != F.col("first")
-    return lines.join(firsts, ["key", "size"]).join(matched, "key", "left").where(again | F.col("matched")).select("doc_id", "line")
+    matched = cut_lineage(_similar(texts, closest, rank, percent))
+    unsure = cut_lineage(closest.where("others").join(matched, PLACE, "left_anti").select(*PLACE))
+    if not unsure.isEmpty():
+        words = cut_lineage(lines.join(unsure, PLACE, "left_semi").select(F.explode("rare").alias("word")).distinct())
+        rest = met(dealt.join(bounded_broadcast(words), "word", "left_semi"), every=True).join(unsure, PLACE, "left_semi")
+        matched = matched.union(_similar(texts, cut_lineage(rest.select(*PLACE, "doc_id2", "line2").distinct()), rank, percent))
+    kept = firsts.join(matched, PLACE, "left_anti")
+    return lines.select(*PLACE).join(kept, PLACE, "left_anti")
 
 
 def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
