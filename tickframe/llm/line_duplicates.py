@@ -56,9 +56,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rarity(texts: DataFrame) -> np.ndarray:
     """The rank of every bucket of words, the rarest first."""
-    counts = texts.select("text").mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts.select("text").mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << BUCKET_BITS, np.int64)
-    total[counts["bucket"].to_numpy(np.int64)] = counts["n"]
+    total[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     rank = np.empty(len(total), np.uint64)
     rank[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.uint64)
     return rank
