@@ -19,6 +19,7 @@ groups small. The bucket table has a fixed size and is broadcast.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,14 +55,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
 
 
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """The rank of every bucket of words, the rarest first."""
+class Rarity(NamedTuple):
+    """The rank of every bucket of words, the rarest first, and the first rank that may crowd a group."""
+
+    rank: np.ndarray
+    crowded: int
+
+
+def _rarity(texts: DataFrame) -> Rarity:
     counts = texts.select("text").mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << BUCKET_BITS, np.int64)
     total[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     rank = np.empty(len(total), np.uint64)
     rank[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.uint64)
-    return rank
+    return Rarity(rank, int((total <= BLOCK_LINES).sum()))
 
 
 def _lines(part: pa.RecordBatch, hasher: WordHasher, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, Ragged]:
@@ -96,27 +103,64 @@ def sketch(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return [np.bitwise_xor.reduceat(np.where(upper == half, bit, np.uint64(0)), starts) if len(starts) else bit for half in (False, True)]
 
 
-def _described(rank, percent: int):
-    """Every line's place, size, identity, sketch and rarest words; lines without words are left out."""
+def _ragged_list(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
+
+
+def _described(rarity, percent: int):
+    """Every line's place, size, identity and those of its rarest words that are frequent; lines without words are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for part in small_slices(batch, "text"):
-                row, number, (words, ends) = _lines(part, hasher, rank.value)
+                row, number, (words, ends) = _lines(part, hasher, rarity.value.rank)
                 filled = np.flatnonzero(np.diff(ends))
                 size, starts = np.diff(ends)[filled], ends[filled]
                 key = np.add.reduceat(mix64(words), starts) if len(filled) else words
-                length = prefix_length(size, percent)
-                rare = words[np.arange(len(words)) - np.repeat(starts, size) < np.repeat(length, size)]
+                rare = np.arange(len(words)) - np.repeat(starts, size) < np.repeat(prefix_length(size, percent), size)
+                frequent = rare & (_bucket(words) >= rarity.value.crowded)
                 columns = [
                     part.column("doc_id").take(pa.array(row[filled])),
                     pa.array(number[filled].astype(np.int32)),
                     pa.array(size.astype(np.int32)),
-                    *(pa.array(x.view(np.int64)) for x in (key, *sketch(words, starts))),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(rare.view(np.int64))),
+                    pa.array(mix64(key).view(np.int64)),
+                    _ragged_list(words[frequent], np.bincount(np.repeat(np.arange(len(size)), size)[frequent], minlength=len(size))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "size", "key", "low", "high", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "size", "key", "frequent"])
+
+    return run
+
+
+def _wanted_lines(part: pa.RecordBatch, hasher: WordHasher, rank: np.ndarray) -> tuple[pa.Array, np.ndarray, Ragged]:
+    """Document, number and words of the lines whose numbers stand in ``wanted``."""
+    row, number, (words, ends) = _lines(part, hasher, rank)
+    of = pc.list_parent_indices(part.column("wanted")).to_numpy()
+    at = np.searchsorted(row, of) + part.column("wanted").flatten().to_numpy()
+    size = np.diff(ends)[at]
+    stops = np.cumsum(size)
+    inside = np.arange(size.sum()) + np.repeat(ends[at] - (stops - size), size)
+    return part.column("doc_id").take(pa.array(of)), number[at].astype(np.int32), Ragged(words[inside], np.concatenate([[0], stops]))
+
+
+def _entries(rarity, percent: int):
+    """A row for each of the rarest words of the wanted lines."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for part in small_slices(batch, "text"):
+                doc, number, (words, ends) = _wanted_lines(part, hasher, rarity.value.rank)
+                size = np.diff(ends)
+                position = np.arange(len(words)) - np.repeat(ends[:-1], size)
+                length = prefix_length(size, percent)
+                rare, line = position < np.repeat(length, size), np.repeat(np.arange(len(size)), length)
+                low, high = sketch(words, ends[:-1])
+                columns = [
+                    pa.array(words[rare].view(np.int64)), doc.take(pa.array(line)), pa.array(number[line]), pa.array(size[line].astype(np.int32)),
+                    pa.array(position[rare].astype(np.int32)), pa.array(low[line].view(np.int64)), pa.array(high[line].view(np.int64)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "doc_id", "line", "size", "position", "low", "high"])
 
     return run
 
@@ -196,31 +240,29 @@ def _candidates(percent: int, every: bool):
     return run
 
 
-def _sets_of_lines(rank):
-    """The word sets of the lines whose numbers stand in ``wanted``."""
+def _sets(rarity):
+    """The word sets of the wanted lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for part in small_slices(batch, "text"):
-                row, number, (words, ends) = _lines(part, hasher, rank.value)
-                wanted, of = part.column("wanted"), pc.list_parent_indices(part.column("wanted")).to_numpy()
-                at = np.searchsorted(row, of) + wanted.flatten().to_numpy()
-                size = np.diff(ends)[at]
-                stops = np.cumsum(size)
-                inside = np.arange(size.sum()) + np.repeat(ends[at] - (stops - size), size)
-                sets = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], stops]).astype(np.int32)), pa.array(words[inside].view(np.int64)))
-                columns = [part.column("doc_id").take(pa.array(of)), pa.array(number[at].astype(np.int32)), sets]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "words"])
+                doc, number, (words, ends) = _wanted_lines(part, hasher, rarity.value.rank)
+                yield pa.RecordBatch.from_arrays([doc, pa.array(number), _ragged_list(words, np.diff(ends))], ["doc_id", "line", "words"])
 
     return run
 
 
-def _similar(texts: DataFrame, pairs: DataFrame, rank, percent: int) -> DataFrame:
+def _with_wanted(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The texts that hold some of the given lines, with the numbers of these lines as ``wanted``."""
+    wanted = cut_lineage(places.groupBy("doc_id").agg(F.collect_list("line").alias("wanted")))
+    return texts.join(bounded_broadcast(wanted), "doc_id")
+
+
+def _similar(texts: DataFrame, pairs: DataFrame, rarity, percent: int) -> DataFrame:
     """Those ``pairs`` of lines whose full sets are similar enough."""
     places = pairs.select(*PLACE).union(pairs.select("doc_id2", "line2")).distinct()
-    wanted = cut_lineage(places.groupBy("doc_id").agg(F.collect_list("line").alias("wanted")))
-    sets = cut_lineage(texts.join(bounded_broadcast(wanted), "doc_id").mapInArrow(_sets_of_lines(rank), "doc_id long, line int, words array<long>"))
+    sets = cut_lineage(_with_wanted(texts, places).mapInArrow(_sets(rarity), "doc_id long, line int, words array<long>"))
     other = sets.toDF("doc_id2", "line2", "words2")
     shared = F.size(F.array_intersect("words", "words2"))
     alike = 100 * shared >= percent * (F.size("words") + F.size("words2") - shared)
@@ -237,18 +279,21 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     null texts, are never repeated lines.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    rank = documents.sparkSession.sparkContext.broadcast(_rarity(texts))
-    schema = "doc_id long, line int, size int, key long, low long, high long, rare array<long>"
-    lines = cut_lineage(texts.mapInArrow(_described(rank, percent), schema))
+    rarity = documents.sparkSession.sparkContext.broadcast(_rarity(texts))
+    lines = cut_lineage(texts.mapInArrow(_described(rarity, percent), "doc_id long, line int, size int, key long, frequent array<long>"))
     firsts = cut_lineage(lines.groupBy("key", "size").agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*"))
 
+    def entries(places: DataFrame) -> DataFrame:
+        schema = "word long, doc_id long, line int, size int, position int, low long, high long"
+        return _with_wanted(texts, places).mapInArrow(_entries(rarity, percent), schema)
+
     # Every two blocks of a crowded word's lines meet in one task.
-    entries = lines.join(firsts, PLACE, "left_semi").select(*PLACE, "size", "low", "high", F.posexplode("rare").alias("position", "word"))
-    crowded = entries.groupBy("word").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks")).where("blocks > 1")
+    met_often = lines.select(F.explode("frequent").alias("word")).groupBy("word").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
+    crowded = cut_lineage(met_often.where("blocks > 1"))
     block = F.pmod(F.xxhash64(*PLACE), F.col("blocks")).cast("int")
     partners = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block)
     pairs = F.transform(partners, lambda other: F.greatest(block, other) * F.col("blocks") + F.least(block, other))
-    dealt = entries.join(bounded_broadcast(cut_lineage(crowded)), "word", "left").withColumn(
+    dealt = entries(firsts).join(bounded_broadcast(crowded), "word", "left").withColumn(
         "pair", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(F.array(F.lit(0))))
     )
 
@@ -264,12 +309,12 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
             F.min(F.struct("apart", "doc_id2", "line2")).alias("best"), ((F.max("n") > 1) | (F.min(other) != F.max(other))).alias("others")
         ).select(*PLACE, "best.doc_id2", "best.line2", "others")
     )
-    matched = cut_lineage(_similar(texts, closest, rank, percent))
+    matched = cut_lineage(_similar(texts, closest, rarity, percent))
     unsure = cut_lineage(closest.where("others").join(matched, PLACE, "left_anti").select(*PLACE))
     if not unsure.isEmpty():
-        words = cut_lineage(lines.join(unsure, PLACE, "left_semi").select(F.explode("rare").alias("word")).distinct())
+        words = cut_lineage(entries(unsure).select("word").distinct())
         rest = met(dealt.join(bounded_broadcast(words), "word", "left_semi"), every=True).join(unsure, PLACE, "left_semi")
-        matched = matched.union(_similar(texts, cut_lineage(rest.select(*PLACE, "doc_id2", "line2").distinct()), rank, percent))
+        matched = matched.union(_similar(texts, cut_lineage(rest.select(*PLACE, "doc_id2", "line2").distinct()), rarity, percent))
     kept = firsts.join(matched, PLACE, "left_anti")
     return lines.select(*PLACE).join(kept, PLACE, "left_anti")
 
