@@ -216,7 +216,7 @@ def _close_pairs(at: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.n
 
 
 def _candidates(percent: int, every: bool):
-    """For each line of a group the closest earlier one and how many there are, or else every one."""
+    """For each line of a group the closest earlier one and how many there are, or else every one of the unsure lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in _whole_groups(batches):
@@ -229,7 +229,8 @@ def _candidates(percent: int, every: bool):
             best, nearest, n = np.full(len(at["size"]), 999), np.zeros(len(at["size"]), np.int64), np.zeros(len(at["size"]), np.int64)
             for later, earlier, apart in _close_pairs(at, percent):
                 if every:
-                    yield found(later, earlier, apart, np.ones(len(later), np.int64))
+                    unsure = at["unsure"][later] == 1
+                    yield found(later[unsure], earlier[unsure], apart[unsure], np.ones(unsure.sum(), np.int64))
                     continue
                 n[later] += 1
                 closer = apart < best[later]
@@ -313,7 +314,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     unsure = cut_lineage(closest.where("others").join(matched, PLACE, "left_anti").select(*PLACE))
     if not unsure.isEmpty():
         words = cut_lineage(entries(unsure).select("word").distinct())
-        rest = met(dealt.join(bounded_broadcast(words), "word", "left_semi"), every=True).join(unsure, PLACE, "left_semi")
+        marked = dealt.join(bounded_broadcast(words), "word", "left_semi").join(bounded_broadcast(unsure.withColumn("unsure", F.lit(1))), PLACE, "left")
+        rest = met(marked.fillna(0, ["unsure"]), every=True)
         matched = matched.union(_similar(texts, cut_lineage(rest.select(*PLACE, "doc_id2", "line2").distinct()), rarity, percent))
     kept = firsts.join(matched, PLACE, "left_anti")
     return lines.select(*PLACE).join(kept, PLACE, "left_anti")
