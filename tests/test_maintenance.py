@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pandas as pd
@@ -108,10 +109,12 @@ def test_quarantine_reasons(spark):
         (dt.date(2024, 1, 1), "B", 1.0, 1.0, 2.0, 0.0, None, -1.0, 1, t),  # several failures
         (dt.date(2024, 1, 1), "C", None, None, None, None, None, None, 1, t),  # no price
         (dt.date(2024, 1, 1), "D", 1.0, 2.0, 1.0, 3.0, 3.0, 1.0, 1, t),  # close above high
+        (dt.date(2024, 1, 1), "E", float("nan"), 2.0, 1.0, 1.5, 1.5, 1.0, 1, t),  # passes as delivered
     ]
     df = spark.createDataFrame(rows, BARS_SCHEMA)
     passed, failed = quality.validate_bars(df)
-    assert [r.ticker for r in passed.collect()] == ["A"]
+    kept = {r.ticker: r.open for r in passed.collect()}
+    assert kept["A"] == 1.0 and math.isnan(kept["E"]) and len(kept) == 2
     reasons = {r.ticker: r.reasons for r in failed.collect()}
     assert reasons == {
         "B": ["high_below_low", "negative", "outside_range", "zero_price"],

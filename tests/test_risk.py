@@ -32,3 +32,12 @@ def test_volume_spikes_need_twenty_volumes_and_the_latest_delivery(spark):
     rows = [(DAY[i], "A", 100.0, 1, at) for i in range(25)] + [(DAY[22], "A", 900.0, 2, at), (DAY[5], "A", 900.0, 2, at), (DAY[26], "A", None, 2, at)]
     bars = spark.createDataFrame(rows, "date date, ticker string, volume double, download_id long, fetched_at timestamp")
     assert [(r.date, r.volume, r.mean_20) for r in risk.spikes(bars).collect()] == [(DAY[22], 900.0, pytest.approx((18 * 100 + 2 * 900) / 20))]
+
+
+def test_beta_of_a_ticker_that_moves_with_the_benchmark(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=d) for d in range(70)]
+    level = [100.0 + (d * d) % 17 for d in range(70)]
+    prices = [(d, "A", 3 * x) for d, x in zip(days, level, strict=True)] + [(days[0], "B", 1.0), (days[1], "B", 0.0)]
+    benchmark = spark.createDataFrame(list(zip(days, level, strict=True)), "date date, level double")
+    found = risk.betas(spark.createDataFrame(prices, "date date, ticker string, adj_close double"), benchmark).orderBy("ticker", "date").collect()
+    assert [r.beta for r in found] == [None] * 60 + [pytest.approx(1.0)] * 10 + [None]

@@ -3,9 +3,8 @@
 Row order carries meaning in a time-series split, but Spark gives no order
 promise, so ``(date, ticker)`` stays on every row and every position is
 computed from it. A global ``row_number`` would run in a single task; instead
-positions come from two levels: a running total over per-date counts (one row
-per trading day, a table bounded by the calendar and broadcast), plus a
-``row_number`` inside each date.
+positions come from two levels: a running total over the counts per date and
+beginning of the ticker, plus a ``row_number`` inside each of these groups.
 """
 
 from __future__ import annotations
@@ -56,34 +55,39 @@ def assemble_features(df: DataFrame, inputs: list[str] = MODEL_INPUTS, out: str
     return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in inputs]))
 
 
-def _date_offsets(df: DataFrame, date: str) -> DataFrame:
-    """Per distinct date: rows before it (``_offset``) and the grand total (``_total``).
+def _offsets(df: DataFrame, date: str) -> DataFrame:
+    """Per date and ``_start``: rows before them (``_offset``) and the grand total (``_total``).
 
-    One row per distinct date, so the table is bounded by the calendar; it is
-    ordered in one small task and broadcast back.
+    The table is bounded by the calendar times the two-letter beginnings of
+    tickers, and is ordered in one small task.
     """
-    per_date = df.groupBy(date).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(date).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return per_date.select(
+    counted = df.groupBy(date, "_start").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(date, "_start").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(date, "_start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counted.select(
         date,
+        "_start",
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
         F.sum("_n").over(everything).alias("_total"),
     )
 
 
 def _positioned(df: DataFrame, date: str, tie: str) -> DataFrame:
-    within = Window.partitionBy(date).orderBy(tie)
-    return df.join(F.broadcast(_date_offsets(df, date)), date).withColumn(
-        "position", (F.col("_offset") + F.row_number().over(within)).cast("long")
+    started = df.withColumn("_start", F.substring(tie, 1, 2))
+    within = Window.partitionBy(date, "_start").orderBy(tie)
+    return (
+        started.join(_offsets(started, date), [date, "_start"])
+        .withColumn("position", (F.col("_offset") + F.row_number().over(within)).cast("long"))
+        .drop("_start")
     )
 
 
 def chronological_position(df: DataFrame, date: str = "date", tie: str = "ticker") -> DataFrame:
     """Add ``position``: 1-based rank by ``date`` then ``tie``, with no gaps.
 
-    The large table is only partitioned by date; the offsets of each date come
-    from the bounded per-date count table.
+    A day of the whole market is never sorted in one task: rows are ranked among
+    those of their date whose ``tie`` begins with the same two characters, which
+    keeps the order, and a table of counts tells how many rows come before.
     """
     return _positioned(df, date, tie).drop("_offset", "_total")
 

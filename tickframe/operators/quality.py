@@ -7,11 +7,11 @@ the join is keyed on something rarer so no key fans out into all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.panel import KEYS, ORDER
-from tickframe.sources.tables import BAR_FIELDS
+from tickframe.sources.tables import BAR_FIELDS, clean_double
 
 PRICE_FIELDS = ["open", "high", "low", "close", "adj_close"]
 
@@ -145,12 +145,39 @@ def failed_retries(downloads: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def price_gaps(prices: DataFrame, members: DataFrame) -> DataFrame:
+    """Runs of trading days without a price between a member's first and last one.
+
+    A trading day is one on which any ticker has a price. ``end_date`` is the
+    trading day after the gap. A member without any price has one gap over all
+    trading days, which ends on the day after the last one.
+    """
+    in_order = Window.orderBy("date")  # one row per trading day, bounded by the calendar
+    calendar = prices.select("date").distinct().select(
+        "date", F.row_number().over(in_order).alias("number"), F.lead("date").over(in_order).alias("following")
+    )
+    own = prices.join(members, "ticker", "left_semi").select("ticker", "date").join(calendar, "date")
+    after = F.lead(F.struct("date", "number")).over(Window.partitionBy("ticker").orderBy("date"))
+    inner = own.withColumn("after", after).where(F.col("after.number") > F.col("number") + 1)
+    gaps = inner.select("ticker", F.col("following").alias("start_date"), F.col("after.date").alias("end_date"), (F.col("after.number") - F.col("number") - 1).cast("long").alias("days"))
+    span = calendar.agg(F.min("date").alias("start_date"), F.date_add(F.max("date"), 1).alias("end_date"), F.count("*").alias("days")).where("days > 0")
+    never = members.join(own.select("ticker").distinct(), "ticker", "left_anti").select("ticker")
+    return gaps.union(never.crossJoin(F.broadcast(span)))
+
+
+def backfill_requests(gaps: DataFrame, most: int = 50) -> DataFrame:
+    """Downloads for the gaps: ``start_date``, ``end_date`` and at most ``most`` ``tickers`` each."""
+    place = F.row_number().over(Window.partitionBy("start_date", "end_date").orderBy("ticker")) - 1
+    dealt = gaps.withColumn("request", F.floor(place / most))
+    return dealt.groupBy("start_date", "end_date", "request").agg(F.sort_array(F.collect_list("ticker")).alias("tickers")).drop("request")
+
+
 def failure_reasons(df: DataFrame) -> F.Column:
-    """Sorted distinct names of the checks a bar row fails (NaN already NULL)."""
-    c, a, h, lo = F.col("close"), F.col("adj_close"), F.col("high"), F.col("low")
+    """Sorted distinct names of the checks a bar row fails; NaN counts as NULL."""
+    c, a, h, lo = map(clean_double, ["close", "adj_close", "high", "low"])
     negative = F.lit(False)
     for f in PRICE_FIELDS + ["volume"]:
-        negative = negative | F.coalesce(F.col(f) < 0, F.lit(False))
+        negative = negative | F.coalesce(clean_double(f) < 0, F.lit(False))
     checks = [
         ("high_below_low", F.coalesce(h < lo, F.lit(False))),
         ("negative", negative),

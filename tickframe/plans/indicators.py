@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.operators import indicators, panel
+from tickframe.operators import indicators, panel, series
 from tickframe.plans import inputs
 
 
@@ -57,3 +57,8 @@ def index_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_ret = indicators.simple_returns(prices, (1, 20))
     with_vol = indicators.rolling_volatility(with_ret, (20,))
     return with_vol.select("date", "ticker", "adj_close", "ret_1d", "ret_20d", "vol_20d")
+
+
+def ticker_series_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A function of the caller's over each ticker's prices; here runs of rises and falls and rows since the high."""
+    return series.apply_to_series(inputs.all_prices(spark, tables_dir), series.streaks, "streak int, since_high int")

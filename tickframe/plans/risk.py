@@ -57,6 +57,32 @@ def sector_returns_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sector_returns(price_history(spark, tables_dir), inputs.listings(spark, tables_dir))
 
 
+def betas(prices: DataFrame, benchmark: DataFrame, rows: int = 60) -> DataFrame:
+    """Beta of each ticker's returns to the benchmark's over the last ``rows`` shared trading days.
+
+    ``benchmark`` has ``date`` and ``level``. Only days on which both have a
+    positive price count, so both returns always span the same days.
+    """
+    order = series_window("ticker")
+    both = prices.where("adj_close > 0").join(benchmark.where("level > 0"), "date")
+    returns = both.select(
+        "date", "ticker",
+        (F.col("adj_close") / F.lag("adj_close").over(order) - 1).alias("own"),
+        (F.col("level") / F.lag("level").over(order) - 1).alias("market"),
+    )
+    frame = trailing("ticker", "date", rows)
+    spread = F.var_samp("market").over(frame)
+    whole = (F.count("own").over(frame) == rows) & (spread > 0)
+    return returns.select("date", "ticker", F.when(whole, F.covar_samp("own", "market").over(frame) / spread).alias("beta"))
+
+
+def rolling_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixty-row beta of each member ticker to the benchmark index."""
+    level = F.nanvl("zqx.adj_close", F.lit(None).cast("double"))
+    benchmark = inputs.index_bars_wide(spark, tables_dir).select("date", level.alias("level"))
+    return betas(price_history(spark, tables_dir), benchmark)
+
+
 def spikes(bars: DataFrame, rows: int = 20, times: float = 3.0) -> DataFrame:
     """Days whose volume exceeds ``times`` the mean of the last ``rows`` volumes, that day included.
 
