@@ -31,15 +31,21 @@ def with_label(df: DataFrame, ret: str = "ret_1d") -> DataFrame:
     return df.withColumn("label", movement_label(ret))
 
 
-def next_day_labels(features: DataFrame, by: str = "ticker", order: str = "date") -> DataFrame:
-    """Complete rows labelled by the move of the ticker's next row.
+def next_day_rows(features: DataFrame, by: str = "ticker", order: str = "date") -> DataFrame:
+    """Complete feature rows labelled by the move of the ticker's next row.
 
-    ``next_ret`` is the next row's one-day return; a ticker's last row has
-    none and is dropped.
+    Adds ``next_date`` and ``next_ret``, the next row's date and one-day return;
+    a ticker's last row has none and is dropped.
     """
-    staged = features.withColumn("next_ret", F.lead("ret_1d", 1).over(series_window(by, order)))
+    following = series_window(by, order)
+    staged = features.withColumns({"next_date": F.lead(order).over(following), "next_ret": F.lead("ret_1d").over(following)})
     complete = staged.dropna(how="any", subset=["adj_close", *INDICATOR_COLUMNS, "next_ret"])
-    return complete.select("date", "ticker", "next_ret", movement_label("next_ret").alias("label"))
+    return complete.withColumn("label", movement_label("next_ret"))
+
+
+def next_day_labels(features: DataFrame) -> DataFrame:
+    """Keys, next return and next-day move class of the complete rows."""
+    return next_day_rows(features).select("date", "ticker", "next_ret", "label")
 
 
 def with_up_flag(df: DataFrame) -> DataFrame:

@@ -100,7 +100,10 @@ def prepare(labelled: DataFrame) -> Prepared:
     return Prepared(stored, scaling, axes, decomposition.project(z, axes))
 
 
-def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
+def prepared(spark: SparkSession, tables_dir: str, next_day: bool = False) -> Prepared:
+    """The member rows prepared for a model of the same day's move, or of the next trading row's."""
+    if next_day:
+        return prepare(datasets.next_day_rows(inputs.member_features(spark, tables_dir)))
     return prepare(inputs.labelled_rows(spark, tables_dir))
 
 

@@ -1,7 +1,8 @@
 """Classifier jobs: logistic baseline, tuned random forest and the up-versus-rest network.
 
 All jobs share one preparation (labelled rows stored once, z-scores, principal
-components) and the same chronological 80/20 split. Every job stores its
+components) and the same chronological 80/20 split. With ``next_day`` they learn
+the move of the ticker's next trading row instead of the same day's. Every job stores its
 outputs under a fresh run folder in the checkpoint root and returns the main
 result as a DataFrame read back from storage.
 """
@@ -74,10 +75,10 @@ def logistic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistic_scores(prepared(spark, tables_dir))
 
 
-def logistic_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def logistic_baseline_job(spark: SparkSession, tables_dir: str, next_day: bool = False) -> DataFrame:
     """Components, a balanced logistic model and its per-class hold-out report (stored)."""
     out = run_dir(spark, "logistic")
-    prep = prepared(spark, tables_dir)
+    prep = prepared(spark, tables_dir, next_day)
     write_component_table(prep, f"{out}/components.parquet")
     storage.write_parquet(logistic_scores(prep), f"{out}/scored.parquet")
     scored = spark.read.parquet(f"{out}/scored.parquet")
@@ -96,10 +97,10 @@ def forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest_scores(prepared(spark, tables_dir))
 
 
-def forest_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forest_threshold_job(spark: SparkSession, tables_dir: str, next_day: bool = False) -> DataFrame:
     """Forest scores, the best threshold pair on them, and the tuned decisions' report."""
     out = run_dir(spark, "forest")
-    prep = prepared(spark, tables_dir)
+    prep = prepared(spark, tables_dir, next_day)
     storage.write_parquet(forest_scores(prep), f"{out}/scored.parquet")
     scored = _probability_columns(spark.read.parquet(f"{out}/scored.parquet"))
     best = evaluation.best_thresholds(evaluation.threshold_grid(scored))
@@ -184,11 +185,11 @@ def run_mlp_job(spark: SparkSession, cluster_table: DataFrame, out: str) -> Data
     return predictions
 
 
-def mlp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mlp_job(spark: SparkSession, tables_dir: str, next_day: bool = False) -> DataFrame:
     """Cluster table, then the network job over it."""
     from tickframe.plans.clusters import run_cluster_job
 
-    prep = prepared(spark, tables_dir)
+    prep = prepared(spark, tables_dir, next_day)
     out = run_dir(spark, "network")
     clusters = run_cluster_job(spark, prep, f"{out}/clusters")
     return run_mlp_job(spark, clusters.table, out)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.symbols import normalize_symbol
 from tickframe.operators import panel
+from tickframe.operators.peers import closest_peers
 from tickframe.operators.indicators import full_window_agg, series_window, trailing
 from tickframe.plans import inputs
+from tickframe.plans.adjustments import rebased_price_panel
 from tickframe.plans.panel import price_history
 
 
@@ -83,6 +85,14 @@ def rolling_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return betas(price_history(spark, tables_dir), benchmark)
 
 
+def correlated_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five member tickers whose daily returns move most closely with each member's own."""
+    members = panel.universe_filter(rebased_price_panel(spark, tables_dir), inputs.listings(spark, tables_dir))
+    before = F.lag("rebased_close").over(series_window("ticker"))
+    returns = members.where("rebased_close > 0").select("date", "ticker", (F.col("rebased_close") / before - 1).alias("ret"))
+    return closest_peers(returns)
+
+
 def spikes(bars: DataFrame, rows: int = 20, times: float = 3.0) -> DataFrame:
     """Days whose volume exceeds ``times`` the mean of the last ``rows`` volumes, that day included.
 

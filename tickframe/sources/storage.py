@@ -8,6 +8,7 @@ dates and empty fields as NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,6 +27,18 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def read_stage(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
+    """A table that an earlier job stored; fails naming it, and every required column it lacks."""
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no stored table at {path}") from error
+    missing = [c for c in required if c not in table.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return table
+
+
 def write_features_csv(df: DataFrame, path: str) -> None:
     """Feature rows as UTF-8 CSV with a header row, replacing earlier output.
 
