@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+# Equals signs at the end are padding, unless a value follows: then they assign it, and the value is a candidate of its own.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 
 # Characters before a candidate that may say what it is.
 CONTEXT = 40
@@ -77,7 +78,9 @@ def find_credentials(documents: DataFrame, findings: DataFrame, path: str = "sou
     inputs = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=5).fit(inputs.transform(known))
     between, matches = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    pairs = F.zip_with(matches, F.slice(between, 1, F.size(matches)), lambda m, b: F.struct(m.alias("secret"), F.right(b, F.lit(CONTEXT)).alias("context")))
+    # The candidate before belongs to the context: a long name may stand right before its value.
+    before = F.zip_with(F.concat(F.array(F.lit("")), matches), between, lambda m, b: F.right(F.concat(m, b), F.lit(CONTEXT)))
+    pairs = F.zip_with(matches, F.slice(before, 1, F.size(matches)), lambda m, b: F.struct(m.alias("secret"), b.alias("context")))
     with_digit = F.filter(pairs, lambda x: x["secret"].rlike("[0-9]"))
     texts = documents.select("doc_id", F.col(path).alias("path"), "text").where(F.col("text").rlike(CANDIDATE))
     found = texts.select("doc_id", "path", F.posexplode(with_digit).alias("position", "found")).select("doc_id", "path", "position", "found.*")
