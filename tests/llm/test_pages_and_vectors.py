@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tickframe.llm.main_text import main_text
+from tickframe.llm.main_text import main_text, text_blocks
 from tickframe.llm.url_filter import judge_urls
 from tickframe.llm.vector_search import nearest_vectors
 
@@ -40,6 +41,29 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+STORY = "<p>The river rose all night and by the morning the lower fields stood under water.</p>"
+
+
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<select>" + "<option>Land" * 300 + "</select>",
+        "<select>" + "<optgroup><option>Land" * 300 + "</select>",
+        "<nav><dl>" + "<dt>Name<dd><p>Link" * 300 + "</dl></nav>",
+        "<nav><table>" + "<tr><td>Name<td><div>Link" * 300 + "</table></nav>",
+        "<nav>" + "<div>" * 300 + "</nav>",
+    ],
+)
+def test_text_after_many_elements_without_end_tags(before):
+    *_, (text, _, _, article, furniture) = text_blocks(f"{before}<main>{STORY}</main>")
+    assert (text, article, furniture) == (STORY[3:-4], 1, 0)
+
+
+def test_list_items_end_at_the_next_one():
+    blocks = text_blocks('<ul><li class="ad">Buy<div>now<li>One<ul><li class="ad">Buy</ul>Two</ul><table><tr class="ad"><td>Buy<tr><td>Three</table>')
+    assert [(b[0], b[4]) for b in blocks] == [("Buy", 1), ("now", 1), ("One", 0), ("Buy", 1), ("Two", 0), ("Buy", 1), ("Three", 0)]
+
+
 def test_neighbours_are_found_with_exact_scores(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((1500, 16)) * rng.uniform(0.2, 2, (1500, 1))

@@ -9,6 +9,7 @@ furniture. The tree is trained on the small labelled table below.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,6 +26,22 @@ HIDDEN = frozenset("button head noscript option script select style svg template
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 ARTICLE = frozenset("article main".split())
 
+# Elements whose end tag may be left out: a start tag ends the outermost open one of these, unless one of the others lies within.
+ENDED_BY = {
+    "option": ("option", "select datalist optgroup"),
+    "optgroup": ("option optgroup", "select"),
+    "td": ("td th", "table"),
+    "th": ("td th", "table"),
+    "tr": ("td th tr", "table"),
+    "tbody": ("td th tr thead tbody tfoot", "table"),
+    "tfoot": ("td th tr thead tbody tfoot", "table"),
+    "body": ("head", "body"),
+}
+ENDED_BY = {tag: (ended.split(), around.split()) for tag, (ended, around) in ENDED_BY.items()}
+# These end the one before them even from within a paragraph or plain division of it.
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+PLAIN = frozenset("address div p".split())
+
 # Words in a class, id or role that mark page furniture.
 FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal"
@@ -57,6 +74,9 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, int, int, int]] = []
         self._open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        # Where the open elements of each tag stand in the list above, and those that are not plain.
+        self._at: defaultdict[str, list[int]] = defaultdict(list)
+        self._firm = [0]
         self._text: list[str] = []
         self._links = self._linked = 0
 
@@ -67,6 +87,26 @@ class _Blocks(HTMLParser):
             self.found.append((" ".join(words), len(words), min(self._linked, len(words)), int(article), int(furniture)))
         self._text, self._linked = [], 0
 
+    def _close(self, size: int) -> None:
+        """Close the innermost elements until ``size`` are open."""
+        while len(self._open) > size:
+            self._at[self._open.pop()[0]].pop()
+            if self._firm[-1] == len(self._open):
+                self._firm.pop()
+
+    def _end_omitted(self, tag: str) -> None:
+        """Close the elements that end where ``tag`` starts."""
+        if tag == "p" and self._open[-1][0] == "p":
+            self._close(len(self._open) - 1)
+        elif tag in ITEMS and self._open[self._firm[-1]][0] in ITEMS[tag]:
+            self._close(self._firm[-1])
+        elif tag in ENDED_BY:
+            ended, around = ENDED_BY[tag]
+            border = max((self._at[t][-1] for t in around if self._at[t]), default=0)
+            inside = [self._at[t][-1] for t in ended if self._at[t] and self._at[t][-1] > border]
+            if inside:
+                self._close(min(inside))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self._links = 1
@@ -77,13 +117,14 @@ class _Blocks(HTMLParser):
         self.end_block()
         if tag in VOID:
             return
+        self._end_omitted(tag)
         _, article, furniture, hidden = self._open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         furniture = furniture or tag in FURNITURE or bool(names and tag not in ("html", "body") and FURNITURE_NAME.search(names))
         hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
-        if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and self._open[-1][0] == tag:
-            self._open.pop()  # its end tag was left out
-            _, article, *_ = self._open[-1]
+        self._at[tag].append(len(self._open))
+        if tag not in PLAIN:
+            self._firm.append(len(self._open))
         self._open.append((tag, article or tag in ARTICLE, furniture, hidden))
 
     def handle_endtag(self, tag: str) -> None:
@@ -92,10 +133,8 @@ class _Blocks(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
-        for k in range(len(self._open) - 1, max(0, len(self._open) - 200), -1):
-            if self._open[k][0] == tag:
-                del self._open[k:]
-                break
+        if self._at[tag]:
+            self._close(self._at[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][3]:
