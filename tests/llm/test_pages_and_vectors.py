@@ -64,6 +64,23 @@ def test_list_items_end_at_the_next_one():
     assert [(b[0], b[4]) for b in blocks] == [("Buy", 1), ("now", 1), ("One", 0), ("Buy", 1), ("Two", 0), ("Buy", 1), ("Three", 0)]
 
 
+@pytest.mark.parametrize(
+    ("wrapped", "furniture"),
+    [
+        ('<div class="content-sidebar-wrap"><main>{}</main></div>', 0),
+        ('<main class="no-sidebar">{}</main>', 0),
+        ('<div class="content-sidebar-wrap"><article class="post has-comments">{}</article></div>', 0),
+        ('<main><div class="content-sidebar-wrap"><article>{}</article></div></main>', 0),
+        ('<section id="comments"><article>{}</article></section>', 1),
+        ('<article><div class="comments-area"><article class="comment">{}</article></div></article>', 1),
+        ('<main><div class="newsletter">{}</div></main>', 1),
+        ("<aside><article>{}</article></aside>", 1),
+    ],
+)
+def test_names_of_wrappers_do_not_condemn_an_article(wrapped, furniture):
+    assert [b[4] for b in text_blocks(wrapped.format(STORY))] == [furniture]
+
+
 def test_neighbours_are_found_with_exact_scores(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((1500, 16)) * rng.uniform(0.2, 2, (1500, 1))

@@ -66,6 +66,14 @@ LABELLED_BLOCKS = """
 1 0.0 6 0.0 8 0.0 1 0 1|2 0.0 1 0.0 0 0.0 1 0 1|4 0.0 1 0.0 3 0.0 1 0 1|6 0.0 2 0.0 1 0.0 1 0 1
 """
 
+# An element that says what it has or lacks, such as "no-sidebar", is not that thing.
+ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
+# Sections whose own articles are comments or teasers.
+OTHER_ARTICLES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?:$|[\s_-])|(?<!\S)sidebar(?!\S)", re.IGNORECASE)
+
+# How surely a block is furniture: by the name of a wrapper, which an article inside refutes, or in any case.
+NAMED, CERTAIN = 1, 2
+
 
 class _Blocks(HTMLParser):
     """Collects ``[text, words, words in links, in an article, in furniture]`` per block."""
@@ -73,7 +81,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, int, int, int]] = []
-        self._open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self._open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
         # Where the open elements of each tag stand in the list above, and those that are not plain.
         self._at: defaultdict[str, list[int]] = defaultdict(list)
         self._firm = [0]
@@ -84,7 +92,7 @@ class _Blocks(HTMLParser):
         words = "".join(self._text).split()
         _, article, furniture, hidden = self._open[-1]
         if words and not hidden:
-            self.found.append((" ".join(words), len(words), min(self._linked, len(words)), int(article), int(furniture)))
+            self.found.append((" ".join(words), len(words), min(self._linked, len(words)), int(article), int(furniture > 0)))
         self._text, self._linked = [], 0
 
     def _close(self, size: int) -> None:
@@ -119,8 +127,14 @@ class _Blocks(HTMLParser):
             return
         self._end_omitted(tag)
         _, article, furniture, hidden = self._open[-1]
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        furniture = furniture or tag in FURNITURE or bool(names and tag not in ("html", "body") and FURNITURE_NAME.search(names))
+        if tag in ARTICLE and not self._at[tag] and furniture < CERTAIN:
+            furniture = 0
+        elif tag in FURNITURE:
+            furniture = CERTAIN
+        elif tag not in ("html", "body"):
+            names = ABOUT_OTHERS.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+            if names and FURNITURE_NAME.search(names):
+                furniture = max(furniture, CERTAIN if OTHER_ARTICLES.search(names) else NAMED)
         hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
         self._at[tag].append(len(self._open))
         if tag not in PLAIN:
