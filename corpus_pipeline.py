@@ -24,32 +24,55 @@ from tickframe.session import cut_lineage, run_dir
 from tickframe.sources.tables import table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids; a document without an id stays."""
-    return docs.join(bounded_broadcast(cut_lineage(rejected.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells all rows apart, and its name.
+
+    Ids may repeat or be missing. The rows are stored with their numbers, so
+    that every later read sees the same ones.
+    """
+    row, path = spare_name(docs, "row"), run_dir(spark, "rows")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), row
+
+
+def _by_row(numbered: DataFrame, row: str) -> DataFrame:
+    """The documents with their row number as ``doc_id``."""
+    return numbered.withColumn("doc_id", F.col(row)).drop(row)
+
+
+def _without(numbered: DataFrame, row: str, rejected: DataFrame) -> DataFrame:
+    """The documents whose row number is not among the ``doc_id`` of ``rejected``."""
+    rows = cut_lineage(rejected.select(F.col("doc_id").alias(row)))
+    return numbered.join(bounded_broadcast(rows), row, "left_anti").drop(row)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language."""
-    return _without(docs, score_quality(docs, trusted_documents(spark, tables_dir)).where(~F.col("kept")))
+    numbered, row = _numbered(spark, docs)
+    ids = bounded_broadcast(cut_lineage(trusted_documents(spark, tables_dir).distinct()))
+    trusted = numbered.join(ids, "doc_id", "left_semi").select(F.col(row).alias("doc_id"))
+    return _without(numbered, row, score_quality(_by_row(numbered, row), trusted).where(~F.col("kept")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    numbered, row = _numbered(spark, docs)
+    return _without(numbered, row, near_duplicates(_by_row(numbered, row)).where(~F.col("kept")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    numbered, row = _numbered(spark, docs)
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _without(docs, benchmark_overlap(docs, benchmark).where("contaminated"))
+    return _without(numbered, row, benchmark_overlap(_by_row(numbered, row), benchmark).where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target shares."""
-    copies, of = spare_name(docs, "copies"), spare_name(docs, "of")
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias(of), F.col("copies").alias(copies))
-    mixed = docs.join(bounded_broadcast(cut_lineage(taken)), docs["doc_id"].eqNullSafe(F.col(of)))
+    numbered, row = _numbered(spark, docs)
+    copies = spare_name(numbered, "copies")
+    taken = mix_sources(_by_row(numbered, row)).where("copies > 0").select(F.col("doc_id").alias(row), F.col("copies").alias(copies))
+    mixed = numbered.join(bounded_broadcast(cut_lineage(taken)), row)
     return mixed.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns)
 
 
