@@ -55,9 +55,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group linked by a similarity of 0.8 or more."""
     numbered, row = _numbered(spark, docs)
-    return _without(numbered, row, near_duplicates(_by_row(numbered, row)).where(~F.col("kept")))
+    return _without(numbered, row, near_duplicates(_by_row(numbered, row), percent=80).where(~F.col("kept")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

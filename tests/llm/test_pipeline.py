@@ -29,6 +29,14 @@ def test_copies_with_one_id_or_none_are_dropped(spark, tables_dir):
     assert sorted(r.text for r in kept.collect()) == sorted(prose(n) for n in range(4))
 
 
+def test_copies_of_four_fifths_similarity_are_dropped(spark, tables_dir):
+    words = prose(1, 104).split()
+    # 90 and 76 of 110 shingles are shared with the first text.
+    texts = [" ".join(words), " ".join([*words[:94], *prose(2, 10).split()]), " ".join([*words[24:], *prose(3, 10).split()])]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], DOCS), tables_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_rows_without_an_id_are_judged(spark, tables_dir):
     # The noise is made up for the test.
     noise = "".join(random.Random(1).choice("#$%|~^{}<>") for _ in range(300))

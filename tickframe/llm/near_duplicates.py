@@ -32,8 +32,11 @@ from tickframe.session import cut_lineage
 
 SHINGLE_WORDS = 5
 
-# A pair of similarity 0.85 agrees in some band with probability 1 - (1 - 0.85**6)**30 = 0.9999993.
-BANDS, BAND_ROWS = 30, 6
+# Signature coordinates, and the most of them in one band.
+COORDINATES, BAND_ROWS = 180, 6
+
+# Chance that a pair just at the limit agrees in no band.
+MISSED = 1e-6
 
 # Shingles of one block of a candidate group; a task compares two blocks.
 BLOCK_SHINGLES = 500_000
@@ -41,6 +44,11 @@ BLOCK_SHINGLES = 500_000
 _BAND = np.random.default_rng(11).integers(1, 1 << 63, BAND_ROWS, np.uint64) | np.uint64(1)
 
 
+def band_rows(percent: int) -> int:
+    """The most coordinates per band with which pairs of ``percent`` similarity are still found: 6 for 85, 5 for 80."""
+    return next((n for n in range(BAND_ROWS, 1, -1) if (1 - (percent / 100) ** n) ** (COORDINATES // n) <= MISSED), 1)
+
+
 def distinct_shingles(hasher: WordHasher, texts: pa.Array) -> Ragged:
     """The sorted set of shingle hashes of every text."""
     values, offsets = shingles(hasher.words(texts), SHINGLE_WORDS)
@@ -63,32 +71,37 @@ def signature(shingle_set: np.ndarray, size: int) -> np.ndarray:
     return lowest
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, identity and band hashes of every document's set."""
-    hasher = WordHasher()
-    for batch in batches:
-        for part in small_slices(batch, "text"):
-            values, offsets = distinct_shingles(hasher, part.column("text"))
-            sizes, filled = np.diff(offsets), np.flatnonzero(np.diff(offsets))
-            key = np.zeros((len(sizes), 2), np.uint64)
-            bands = np.zeros((len(sizes), BANDS), np.uint64)
-            if len(filled):
-                for k, salt in enumerate((0x5851F42D4C957F2D, 0x14057B7EF767814F)):
-                    key[filled, k] = np.add.reduceat(mix64(values ^ np.uint64(salt)), offsets[filled])
-                signatures = np.stack([signature(values[offsets[i] : offsets[i + 1]], BANDS * BAND_ROWS) for i in filled])
-                joint = (signatures.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * _BAND).sum(axis=2, dtype=np.uint64)
-                bands[filled] = mix64(joint + np.arange(BANDS, dtype=np.uint64))
-            ends = np.arange(len(sizes) + 1, dtype=np.int32) * BANDS
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(key[:, 0].view(np.int64)),
-                    pa.array(key[:, 1].view(np.int64)),
-                    pa.ListArray.from_arrays(ends, bands.view(np.int64).ravel()),
-                ],
-                ["doc_id", "n_shingles", "key", "key2", "bands"],
-            )
+def _sketch(rows: int):
+    """Size, identity and band hashes of every document's set, with ``rows`` coordinates per band."""
+    n_bands = COORDINATES // rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for part in small_slices(batch, "text"):
+                values, offsets = distinct_shingles(hasher, part.column("text"))
+                sizes, filled = np.diff(offsets), np.flatnonzero(np.diff(offsets))
+                key = np.zeros((len(sizes), 2), np.uint64)
+                bands = np.zeros((len(sizes), n_bands), np.uint64)
+                if len(filled):
+                    for k, salt in enumerate((0x5851F42D4C957F2D, 0x14057B7EF767814F)):
+                        key[filled, k] = np.add.reduceat(mix64(values ^ np.uint64(salt)), offsets[filled])
+                    signatures = np.stack([signature(values[offsets[i] : offsets[i + 1]], n_bands * rows) for i in filled])
+                    joint = (signatures.reshape(-1, n_bands, rows).astype(np.uint64) * _BAND[:rows]).sum(axis=2, dtype=np.uint64)
+                    bands[filled] = mix64(joint + np.arange(n_bands, dtype=np.uint64))
+                ends = np.arange(len(sizes) + 1, dtype=np.int32) * n_bands
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(key[:, 0].view(np.int64)),
+                        pa.array(key[:, 1].view(np.int64)),
+                        pa.ListArray.from_arrays(ends, bands.view(np.int64).ravel()),
+                    ],
+                    ["doc_id", "n_shingles", "key", "key2", "bands"],
+                )
+
+    return run
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +174,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     schema = "doc_id long, n_shingles long, key long, key2 long, bands array<long>"
-    sketches = cut_lineage(documents.mapInArrow(_sketch, schema))
+    sketches = cut_lineage(documents.mapInArrow(_sketch(band_rows(percent)), schema))
     filled = sketches.where("n_shingles > 0")
     copies = cut_lineage(filled.groupBy("key", "key2", "n_shingles").agg(F.min("doc_id").alias("first")))
 
