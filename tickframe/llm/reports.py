@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,13 @@ from tickframe.llm.main_text import main_text
 from tickframe.llm.mixture import mix_sources
 from tickframe.llm.near_duplicates import near_duplicates
 from tickframe.llm.packing import pack_documents
+from tickframe.llm.periodic_runs import collapse_periodic_runs
 from tickframe.llm.quality_model import score_quality
 from tickframe.llm.url_filter import judge_urls
+from tickframe.llm.vector_codes import compress_vectors
 from tickframe.llm.vector_search import nearest_vectors
+from tickframe.operators.joins import bounded_broadcast
+from tickframe.session import cut_lineage
 from tickframe.sources.tables import table_path
 
 # Verdict and host/path of each entry of the crawl's address lists.
@@ -91,3 +96,27 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one."""
     return drop_repeated_lines(_read(spark, tables_dir, "documents"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs per document, the longest one, and digests of all runs and of the text without repeats."""
+    found = collapse_periodic_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col("longest")[c].alias(c) for c in ("start", "length", "period")),
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-part codes of all vectors with the error of each and of all with its label, and a digest of the codebooks."""
+    codes, entries = compress_vectors(_read(spark, tables_dir, "embeddings"), also=("label",))
+    digest = hashlib.sha256(",".join(map(str, entries.ravel().tolist())).encode()).hexdigest()
+    by_label = cut_lineage(codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    joined = codes.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("same")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
