@@ -17,6 +17,7 @@ from tickframe.llm.near_duplicates import near_duplicates
 from tickframe.llm.packing import pack_documents
 from tickframe.llm.periodic_runs import collapse_periodic_runs
 from tickframe.llm.quality_model import score_quality
+from tickframe.llm.repeated_passages import drop_repeated_passages
 from tickframe.llm.url_filter import judge_urls
 from tickframe.llm.vector_codes import compress_vectors
 from tickframe.llm.vector_search import nearest_vectors
@@ -120,3 +121,10 @@ def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_label = cut_lineage(codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
     joined = codes.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("same")))
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def texts_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document goes because 400 bytes of it stand elsewhere too, and a digest of the rest."""
+    left = drop_repeated_passages(_read(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -63,8 +63,8 @@ def small_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) ->
 
 
 def text_bytes(texts: pa.Array) -> Ragged:
-    """The UTF-8 bytes of a text column, nulls as empty texts."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    """The UTF-8 bytes of a text column, or those of a binary one; nulls as empty texts."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     if data is None or not data.size:
@@ -72,7 +72,7 @@ def text_bytes(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
     steps = np.full(n + 1, base)
     steps[0] = 1
     return np.multiply.accumulate(steps)
@@ -88,7 +88,7 @@ class WordHasher:
         """One hash per word, grouped by text. Equal words have equal hashes wherever they stand."""
         data, offsets = text_bytes(texts)
         if len(data) > len(self._up):
-            self._up, self._down = _powers(_BASE, len(data)), _powers(_INVERSE, len(data))
+            self._up, self._down = powers(_BASE, len(data)), powers(_INVERSE, len(data))
         filled = ~_SPACE[data]
         begins = filled.copy()
         begins[1:] &= ~filled[:-1]
