@@ -1,7 +1,7 @@
 """Removing passages that occur more than once in a corpus, byte by byte.
 
 Most passages can be judged without looking at the bytes again. Every window of
-400 bytes is assigned to the place in it where the hash of the next 200 bytes,
+400 bytes is assigned to the place in it where the hash of the next 100 bytes,
 its core, is smallest. Equal windows have equal cores, wherever they stand.
 Neighbouring windows mostly share a core, and all bytes around it that belong to
 one of them make up its surroundings. Where core and surroundings occur twice, all
@@ -31,7 +31,7 @@ from tickframe.llm.words import mix64, powers, small_slices, text_bytes
 from tickframe.session import cut_lineage
 
 # Bytes of a passage that must not repeat, of the first cores, and of a symbol.
-WINDOW, CORE, SYMBOL = 400, 200, 100
+WINDOW, CORE, SYMBOL = 400, 100, 100
 
 # Different surroundings of one core that a single task compares.
 GROUP_LIMIT = 2_000
@@ -232,18 +232,24 @@ def repeated_ranges(texts: DataFrame, core: int = CORE, group_limit: int = GROUP
     key must have the same text.
     """
     kind = texts.schema["row"].dataType.simpleString()
-    placed = cut_lineage(texts.mapInArrow(_cores(core), f"row {kind}, first bigint, last bigint, core bigint, around bigint"))
-    place = F.struct("row", "first", "last")
-    classes = cut_lineage(placed.groupBy("core", "around").agg(F.count("*").alias("n"), F.min(place).alias("place")))
-    settled = placed.join(classes.where("n > 1").select("core", "around"), ["core", "around"], "left_semi").select("row", "first", "last")
+    # Read twice rather than stored: finding the cores again costs less than keeping them all.
+    placed = texts.mapInArrow(_cores(core), f"row {kind}, first bigint, last bigint, core bigint, around bigint")
+    seen = placed.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
+    shared = cut_lineage(placed.join(cut_lineage(seen.where("n > 1").select("core", (F.col("least") < F.col("most")).alias("mixed"))), "core"))
+    alike, mixed = shared.where("not mixed").select("row", "first", "last"), shared.where("mixed")
     if core >= WINDOW:
-        return settled
+        return alike
+
+    place = F.struct("row", "first", "last")
+    classes = cut_lineage(mixed.groupBy("core", "around").agg(F.count("*").alias("n"), F.min(place).alias("place")))
+    again = mixed.join(classes.where("n > 1").select("core", "around"), ["core", "around"], "left_semi")
+    settled = alike.union(again.select("row", "first", "last"))
 
-    mixed = classes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = classes.join(mixed, "core").select("core", "around", "n", "place.*", "kinds")
+    kinds = classes.groupBy("core").agg(F.count("*").alias("kinds"))
+    wanted = classes.select("core", "around", "n", "place.*")
     lists = wanted.groupBy("row").agg(F.collect_list(F.struct("core", "around", "first", "last")).alias("pieces"))
     cut = texts.join(lists, "row").select("text", "pieces").mapInArrow(_cut, "core bigint, around bigint, text binary").dropDuplicates(["core", "around"])
-    pieces = cut_lineage(cut.join(mixed, "core"))
+    pieces = cut_lineage(cut.join(kinds, "core"))
 
     # Sorting takes far longer than its few bytes suggest, so these partitions are not to be joined up.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
