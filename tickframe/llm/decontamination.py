@@ -19,9 +19,8 @@ from tickframe.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Runs of digits, ASCII letters and all characters beyond ASCII; the second form is for lower-cased text.
-ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-LOWER_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of digits, ASCII letters and all characters beyond ASCII. In lower-cased text, these stand between them.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Words of a shared passage that always counts, and of a hashed gram.
 WINDOW_WORDS, GRAM_WORDS = 10, 6
@@ -29,7 +28,7 @@ WINDOW_WORDS, GRAM_WORDS = 10, 6
 
 def words_of(text: str) -> Column:
     """The words of a text column with A-Z in lower case; none for null."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(LOWER_WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(F.translate(text, UPPER, LOWER), BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def _runs(words: Column, size: int, make) -> Column:
@@ -38,15 +37,15 @@ def _runs(words: Column, size: int, make) -> Column:
     return F.when(F.size(words) >= size, F.transform(starts, lambda i: make(F.slice(words, i, size)))).otherwise(F.array())
 
 
-def _fingerprints(texts: DataFrame, key: str, short: list[int]) -> DataFrame:
-    """``key`` and ``print``: winnowed gram hashes, and those of every run as long as a short item.
+def _fingerprints(texts: DataFrame, keys: list[str], short: list[int]) -> DataFrame:
+    """``keys`` and ``print``: winnowed gram hashes, and those of every run as long as a short item; null for a text without any.
 
     Grams are a column of their own: inside the next step they would be hashed anew for every window.
     """
-    grams = texts.select(key, "words", _runs(F.col("words"), GRAM_WORDS, F.xxhash64).alias("grams"))
+    grams = texts.select(*keys, "words", _runs(F.col("words"), GRAM_WORDS, F.xxhash64).alias("grams"))
     winnowed = _runs(F.col("grams"), WINDOW_WORDS - GRAM_WORDS + 1, F.array_min)
     runs = (_runs(F.col("words"), n, F.xxhash64) for n in short)
-    return grams.select(key, F.explode(F.array_distinct(F.concat(winnowed, *runs))).alias("print"))
+    return grams.select(*keys, F.explode_outer(F.array_distinct(F.concat(winnowed, *runs))).alias("print"))
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -70,12 +69,16 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     short = [r.n for r in items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW_WORDS).distinct().collect()]
     words = F.col("words")
 
-    wanted = _fingerprints(items, "item_id", []).select("print").union(
+    wanted = _fingerprints(items, [], []).dropna().union(
         items.where(F.size(words) < WINDOW_WORDS).select(F.xxhash64(words))
     )
     texts = documents.select("doc_id", "text")
-    prints = _fingerprints(texts.select("doc_id", words_of("text").alias("words")), "doc_id", short)
-    suspects = cut_lineage(prints.join(bounded_broadcast(cut_lineage(wanted.distinct())), "print", "left_semi").select("doc_id").distinct())
+    read = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of("text").alias("words"))
+    prints = _fingerprints(read.withColumn("n_words", F.size("words").cast("long")), ["row", "doc_id", "n_words"], short)
+    marked = prints.join(bounded_broadcast(cut_lineage(wanted.distinct().withColumn("found", F.lit(True)))), "print", "left")
+    # One row per document, put together before anything is shuffled.
+    judged = cut_lineage(marked.groupBy("row", "doc_id", "n_words").agg(F.max("found").alias("found")))
+    suspects = cut_lineage(judged.where("found").select("doc_id").distinct())
 
     own = F.explode(F.when(F.size(words) >= WINDOW_WORDS, _runs(words, WINDOW_WORDS, lambda run: F.array_join(run, " "))).otherwise(F.array(F.array_join(words, " "))))
     windows = cut_lineage(items.select("item_id", own.alias("window")).distinct())
@@ -96,7 +99,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     lists = F.coalesce("items", F.array().cast("array<string>"))
     return (
-        documents.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(ANY_WORD)), F.lit(0)).cast("long").alias("n_words"))
+        judged.select("doc_id", "n_words")
         .join(covered.join(listed, "doc_id"), "doc_id", "left")
         .select(
             "doc_id",
