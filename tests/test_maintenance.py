@@ -11,7 +11,7 @@ import pandas as pd
 from tickframe.operators import indicators, panel, quality, refresh
 from tickframe.plans import inputs
 from tickframe.sources.snapshots import SnapshotTable
-from tickframe.sources.tables import BARS_SCHEMA
+from tickframe.sources.tables import BARS_SCHEMA, LISTINGS_SCHEMA
 from tickframe.streaming import prices as streams
 
 KEY = ["date", "ticker"]
@@ -36,13 +36,40 @@ def test_upsert_is_order_free_and_idempotent(spark, small_tables, scratch_dir):
     pd.testing.assert_frame_equal(got, expected)
 
 
-def test_stopped_run_leaves_previous_snapshot(spark, scratch_dir):
+def files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_commits_replace_months_and_leave_the_others(spark, scratch_dir):
+    store = SnapshotTable(spark, f"{scratch_dir}/store")
+    assert store.latest() is None and store.read("t") is None
+    rows = [(dt.date(2024, m, 1), m) for m in (1, 2, 3)]
+    store.commit({"t": spark.createDataFrame(rows, "date date, n int"), "u": spark.range(2)}, {"note": "first"})
+    old = store.read("t")
+    january = files(f"{scratch_dir}/store/data/t/month=2024-01")
+    store.commit({"t": spark.createDataFrame([(dt.date(2024, 2, 9), 20)], "date date, n int")}, {"note": "second"}, months={"t": ["2024-02", "2024-03"]})
+    assert sorted(r.n for r in store.read("t").collect()) == [1, 20]
+    assert store.months("t") == ["2024-01", "2024-02"] and store.latest()["note"] == "second"
+    assert sorted(r.n for r in old.collect()) == [1, 2, 3], "a reader of the version before still works"
+    assert files(f"{scratch_dir}/store/data/t/month=2024-01") == january
+    assert store.read("u").count() == 2
+
+
+def test_storage_stays_bounded_and_a_stopped_run_changes_nothing(spark, scratch_dir):
     store = SnapshotTable(spark, f"{scratch_dir}/store")
-    assert store.latest() is None
-    store.commit({"t": spark.range(3)}, {"checkpoint": None, "new_rows": 3, "epoch": None}, refresh.REFRESH_RECORD)
+    for n in range(5):
+        store.commit({"t": spark.range(n + 1).coalesce(1)})
+    assert len(files(scratch_dir)) == 4  # two states and two records
     # A run that wrote its data but stopped before the commit record:
-    spark.range(10).write.parquet(f"{scratch_dir}/store/data/t/version=2")
-    assert store.latest()["version"] == 1 and store.read("t").count() == 3
+    store._write("t", spark.range(77), {"all": 1 - store.latest()["pieces"][0]["slot"]})
+    assert store.latest()["version"] == 5 and store.read("t").count() == 5
+
+
+def compare_with_full_job(out, bars, listings, as_of=inputs.AS_OF, days=inputs.LOOKBACK_DAYS):
+    full = indicators.engineer_features(inputs.member_prices(bars, listings, as_of, days))
+    pd.testing.assert_frame_equal(
+        as_frame(out, indicators.FEATURE_COLUMNS), as_frame(full, indicators.FEATURE_COLUMNS), check_exact=False, rtol=1e-12
+    )
 
 
 def test_incremental_refresh_equals_full_job(spark, small_tables, scratch_dir):
@@ -50,16 +77,30 @@ def test_incremental_refresh_equals_full_job(spark, small_tables, scratch_dir):
     listings = inputs.listings(spark, small_tables)
     root = f"{scratch_dir}/refresh"
     times = sorted(r[0] for r in bars.select("fetched_at").distinct().collect())
-    cuts = [times[len(times) // 3], times[2 * len(times) // 3], None, None]
-    for until in cuts:
+    for until in [times[len(times) // 3], times[-2], None, None]:
+        before = files(f"{root}/data/features/month=2021-03")
         out = refresh.refresh_features(spark, bars, listings, root, inputs.AS_OF, inputs.LOOKBACK_DAYS, until)
-    # A run stopped midway (data written, no commit) and then repeated:
-    spark.range(1).write.parquet(f"{root}/data/features/version=99")
-    out = refresh.refresh_features(spark, bars, listings, root, inputs.AS_OF, inputs.LOOKBACK_DAYS)
-    full = indicators.engineer_features(inputs.member_prices(bars, listings))
-    pd.testing.assert_frame_equal(
-        as_frame(out, indicators.FEATURE_COLUMNS), as_frame(full, indicators.FEATURE_COLUMNS), check_exact=False, rtol=1e-12
-    )
+    assert before and files(f"{root}/data/features/month=2021-03") == before
+    compare_with_full_job(out, bars, listings)
+
+
+def test_refresh_follows_members_and_window(spark, scratch_dir):
+    t = dt.datetime(2024, 6, 1)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(150)]
+
+    def delivered(ticker, dates, download, factor=1.0):
+        return [(d, ticker, *[factor * (100.0 + (d.toordinal() * 7 + ord(ticker)) % 13)] * 5, 1.0, download, t + dt.timedelta(days=download)) for d in dates]
+
+    def members(*tickers):
+        return spark.createDataFrame([(i, s, s, "x", None, None, None) for i, s in enumerate(tickers)], LISTINGS_SCHEMA)
+
+    first = delivered("A", days, 1) + delivered("B", days, 1) + delivered("C", days, 1)
+    second = delivered("A", days[140:], 2, 1.5) + delivered("B", days[:3], 2, 0.5)
+    as_of, root = dt.date(2024, 6, 1), f"{scratch_dir}/members"
+    steps = [(first, members("A", "B"), as_of), (first + second, members("A", "C"), as_of), (first + second, members("A", "C"), as_of), (first + second, members("C", "B"), dt.date(2024, 5, 1))]
+    for rows, listings, end in steps:
+        bars = spark.createDataFrame(rows, BARS_SCHEMA)
+        compare_with_full_job(refresh.refresh_features(spark, bars, listings, root, end, 140), bars, listings, end, 140)
 
 
 def split_bar_files(spark, small_tables, folder, parts=3):

@@ -163,14 +163,61 @@ def macd(df: DataFrame, spans=MACD_SPANS, value: str = "adj_close", by: str = "t
     return _per_ticker(df, ["macd", "macd_signal"], lines, value, by, order)
 
 
+def window_indicators(prices: DataFrame, price: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
+    """The indicators that depend on a bounded number of earlier rows: returns, volatility and RSI."""
+    rows = prices.withColumns(_return_columns(price, RETURN_HORIZONS, by, order))
+    return _with_rsi(rows.withColumns(_vol_columns("ret_1d", VOL_WINDOWS, by, order)), RSI_WINDOW, price, by, order)
+
+
 def engineer_features(prices: DataFrame, price: str = "adj_close", by: str = "ticker", order: str = "date") -> DataFrame:
     """All fourteen indicators for every price row, warm-up rows included.
 
     ``prices`` must hold one row per (date, ticker) with a price.
     """
-    rows = prices.select(order, by, price).withColumns(_return_columns(price, RETURN_HORIZONS, by, order))
-    rows = rows.withColumns(_vol_columns("ret_1d", VOL_WINDOWS, by, order))
-    return macd(_with_rsi(rows, RSI_WINDOW, price, by, order), MACD_SPANS, price, by, order).select(*FEATURE_COLUMNS)
+    rows = window_indicators(prices.select(order, by, price), price, by, order)
+    return macd(rows, MACD_SPANS, price, by, order).select(*FEATURE_COLUMNS)
+
+
+# Earlier rows that the window indicators of a row can reach.
+REACH = max(*RETURN_HORIZONS, *VOL_WINDOWS, RSI_WINDOW)
+
+# The running averages behind MACD; with ``macd_signal`` they are all that later rows need of earlier ones.
+AVERAGE_COLUMNS = ["ema_fast", "ema_slow"]
+
+
+def continued_features(prices: DataFrame, last: DataFrame | None = None) -> DataFrame:
+    """Indicators and running averages of price rows from a certain date of each ticker on.
+
+    ``prices`` has ``date``, ``ticker``, ``adj_close`` and ``since``, the date
+    from which rows are wanted, with up to ``REACH`` earlier rows before it.
+    ``last`` has the running averages of the row before that date, per ticker;
+    a ticker without one starts anew. The result equals the rows that a pass
+    over the whole history gives.
+    """
+    states = [*AVERAGE_COLUMNS, "macd_signal"]
+    rows = window_indicators(prices)
+    if last is None:
+        rows = rows.withColumns({f"last_{c}": F.lit(None).cast("double") for c in states})
+    else:
+        rows = rows.join(last.select("ticker", *(F.col(c).alias(f"last_{c}") for c in states)), "ticker", "left")
+    columns = [*FEATURE_COLUMNS, *AVERAGE_COLUMNS]
+    schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("ticker", T.StringType()), *(T.StructField(c, T.DoubleType()) for c in columns[2:])])
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group[group["date"] >= group["since"]].sort_values("date", kind="mergesort")
+        if group.empty:
+            return pd.DataFrame(columns=columns)
+
+        def average(values: np.ndarray, span: int, state: str) -> np.ndarray:
+            before = group[f"last_{state}"].iloc[0]
+            return ema_values(values, span) if pd.isna(before) else ema_values(np.concatenate([[before], values]), span)[1:]
+
+        x = group["adj_close"].to_numpy(dtype="float64")
+        fast, slow = average(x, MACD_SPANS[0], "ema_fast"), average(x, MACD_SPANS[1], "ema_slow")
+        signal = average(fast - slow, MACD_SPANS[2], "macd_signal")
+        return group.assign(macd=fast - slow, macd_signal=signal, ema_fast=fast, ema_slow=slow)[columns]
+
+    return rows.groupBy("ticker").applyInPandas(run, schema)
 
 
 def complete_cases(features: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.operators.indicators import FEATURE_COLUMNS
 from tickframe.plans import inputs
 from tickframe.session import run_dir
 from tickframe.sources.snapshots import SnapshotTable
@@ -57,4 +58,4 @@ def streaming_feature_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = SnapshotTable(spark, f"{root}/store").read("features")
     if features is None:
         raise ValueError("the bar stream delivered no priced member rows")
-    return features
+    return features.select(*FEATURE_COLUMNS)

@@ -3,8 +3,8 @@
 Bar files are read with Structured Streaming as they land. The price panel
 keeps, in Spark's state store keyed by (date, ticker), the deciding row seen so
 far (greatest fetched_at, then download_id); each micro-batch emits the keys
-it changed (update mode) and a ``foreachBatch`` sink merges them into a stored
-snapshot table. The feature stream hands each micro-batch of raw rows to the
+it changed (update mode) and a ``foreachBatch`` sink merges them into the
+stored months they belong to. The feature stream hands each micro-batch of raw rows to the
 same incremental refresh the batch job uses.
 
 Both sinks record the micro-batch id in their commit record and skip a batch
@@ -24,9 +24,6 @@ from tickframe.operators import refresh
 from tickframe.sources.snapshots import SnapshotTable
 from tickframe.sources.tables import BAR_FIELDS, BARS_SCHEMA, nan_to_null
 
-PANEL_STATE_COLUMNS = ["date", "ticker", "adj_close", "download_id", "fetched_at"]
-
-
 def read_bar_stream(
     spark: SparkSession,
     source_dir: str,
@@ -67,8 +64,7 @@ def start_price_panel(
     def sink(batch: DataFrame, epoch: int) -> None:
         if _already_committed(store, epoch):
             return
-        merged = refresh.merge_latest(store.read("panel"), batch, PANEL_STATE_COLUMNS)
-        store.commit({"panel": merged}, {"checkpoint": None, "new_rows": None, "epoch": int(epoch)}, refresh.REFRESH_RECORD)
+        refresh.upsert_batch(store, batch, "panel", refresh.PRICE_COLUMNS, int(epoch))
 
     writer = decided.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
