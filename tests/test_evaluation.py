@@ -50,9 +50,9 @@ def scores(spark, values, positives):
 
 def test_roc_golden(spark):
     df = scores(spark, [0.9, 0.6, 0.6, 0.2], [1, 1, 0, 0])
-    points = sorted((r.fpr, r.tpr) for r in evaluation.roc_curve(df, buckets=4).collect())
+    points = sorted((r.fpr, r.tpr) for r in evaluation.roc_curve(df, range_rows=3).collect())
     assert points == [(0.0, 0.0), (0.0, 0.5), (0.5, 1.0), (1.0, 1.0)]
-    auc = {r.row: r.auc for r in evaluation.roc_auc(df, buckets=4).collect()}
+    auc = {r.row: r.auc for r in evaluation.roc_auc(df, range_rows=3).collect()}
     assert auc["down"] == pytest.approx(0.875) and auc["neutral"] is None
 
 
@@ -62,12 +62,12 @@ def brute_auc(s, y):
     return wins / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("buckets", [2, 7, 64])
-def test_auc_matches_pair_count_with_ties(spark, buckets):
+@pytest.mark.parametrize("range_rows", [2, 7, 640])
+def test_auc_matches_pair_count_with_ties(spark, range_rows):
     rng = np.random.default_rng(1)
     s = np.round(rng.random(600), 2)  # rounding makes many ties
     y = (rng.random(600) < 0.3 + 0.4 * s).astype(int)
-    auc = evaluation.roc_auc(scores(spark, s, y), buckets=buckets).first()
+    auc = evaluation.roc_auc(scores(spark, s, y), range_rows=range_rows).first()
     assert auc.auc == pytest.approx(brute_auc(s, y), abs=1e-12)
 
 
@@ -75,7 +75,7 @@ def test_roc_drops_only_collinear_points(spark):
     rng = np.random.default_rng(2)
     s = np.round(rng.random(300), 1)
     y = (rng.random(300) < s).astype(int)
-    pts = evaluation.roc_curve(scores(spark, s, y), buckets=3).orderBy(F.desc("threshold")).collect()
+    pts = evaluation.roc_curve(scores(spark, s, y), range_rows=2).orderBy(F.desc("threshold")).collect()
     order = sorted(set(s), reverse=True)
     P, N = y.sum(), (1 - y).sum()
     full = [(0.0, 0.0)] + [

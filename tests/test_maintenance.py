@@ -7,9 +7,12 @@ import math
 import os
 
 import pandas as pd
+import pytest
 
 from tickframe.operators import indicators, panel, quality, refresh
 from tickframe.plans import inputs
+from tickframe.plans.stages import run_stages, stage_store
+from tickframe.sources import storage
 from tickframe.sources.snapshots import SnapshotTable
 from tickframe.sources.tables import BARS_SCHEMA, LISTINGS_SCHEMA
 from tickframe.streaming import prices as streams
@@ -162,3 +165,25 @@ def test_quarantine_reasons(spark):
         "C": ["no_price"],
         "D": ["outside_range"],
     }
+
+
+def test_named_tables_are_replaced(spark):
+    first = storage.replace_table(spark.range(5), "numbers")
+    assert first.count() == 5
+    storage.replace_table(spark.createDataFrame([(dt.date(2024, 1, 2), 7)], "date date, n int"), "numbers")
+    assert [tuple(r) for r in storage.current_table(spark, "numbers").collect()] == [(dt.date(2024, 1, 2), 7)]
+    empty = storage.replace_table(spark.range(0), "numbers")
+    assert empty.columns == ["id"] and empty.count() == 0
+    with pytest.raises(FileNotFoundError, match="no stored table others"):
+        storage.current_table(spark, "others")
+
+
+def test_stages_are_rebuilt_only_after_a_change(spark, small_tables, scratch_dir):
+    bars, listings = inputs.bars(spark, small_tables), inputs.listings(spark, small_tables)
+    names = ("features", "components", "clusters")
+    assert run_stages(spark, bars, listings, scratch_dir) == [(n, True) for n in names]
+    assert run_stages(spark, bars.repartition(3), listings, scratch_dir) == [(n, False) for n in names]
+    # As if a run had stopped after the first stage:
+    features = stage_store(spark, scratch_dir, "features")
+    features.commit({"rows": features.read("rows")}, {"source": features.latest()["source"]})
+    assert run_stages(spark, bars, listings, scratch_dir) == [("features", False), ("components", True), ("clusters", True)]

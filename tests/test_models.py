@@ -113,3 +113,20 @@ def test_ward_clusters_every_row(spark):
     df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "id long, pcs array<double>")
     out = {r.id: r.cluster_label for r in clusters.ward_clusters(df, 2, micro=20).collect()}
     assert len(out) == 200 and {out[i] for i in range(100)} == {0} and {out[i] for i in range(100, 200)} == {1}
+
+
+def test_ward_groups_equal_a_search_of_all_pairs():
+    rng = np.random.default_rng(6)
+    centres, sizes = rng.normal(size=(70, 3)), rng.integers(1, 50, 70).astype(float)
+    groups = [[i] for i in range(len(centres))]
+
+    def cost(a, b):
+        n, m = sizes[a].sum(), sizes[b].sum()
+        apart = np.average(centres[a], axis=0, weights=sizes[a]) - np.average(centres[b], axis=0, weights=sizes[b])
+        return n * m / (n + m) * (apart @ apart)
+
+    while len(groups) > 4:
+        a, b = min(((a, b) for a in range(len(groups)) for b in range(a)), key=lambda p: cost(groups[p[0]], groups[p[1]]))
+        groups[b] += groups.pop(a)
+    found = clusters.ward_groups(centres, sizes, 4)
+    assert {tuple(sorted(g)) for g in groups} == {tuple(np.flatnonzero(found == k)) for k in range(4)}

@@ -7,24 +7,26 @@ driver.
 
 ROC curves need running totals in descending score order. A window over a
 whole class would run in one task per class, so the running totals are built
-in two levels: scores are cut into quantile buckets (``QuantileDiscretizer``
-fits a bounded number of split points), per-bucket totals are accumulated in a
-small table that is broadcast back, and each bucket accumulates its own rows in
-its own task.
+in two levels: scores are sorted into ranges of about equal size, the totals of
+the ranges are accumulated in a small table, and each range accumulates its own
+rows in its own task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.labels import CLASS_NAMES, CLASSES, DOWN, NEUTRAL, UP
+from tickframe.operators.joins import bounded_broadcast
+from tickframe.session import cut_lineage
 
 SCORE_COLUMNS = {DOWN: "p_down", NEUTRAL: "p_neutral", UP: "p_up"}
-ROC_BUCKETS = 512
+
+# Distinct scores whose running totals one task forms.
+RANGE_ROWS = 200_000
 
 
 def formula_scores(rows: DataFrame, ret: str = "ret_5d", scale: float = 50.0) -> DataFrame:
@@ -218,17 +220,23 @@ def classification_report(
     )
 
 
-def _score_groups(scores: DataFrame, buckets: int) -> DataFrame:
-    """Per (class, score): positives, negatives and a quantile bucket of the score."""
-    groups = scores.groupBy("class", "score").agg(
-        F.sum("is_class").cast("long").alias("pos"),
-        F.sum(1 - F.col("is_class")).cast("long").alias("neg"),
+def _score_groups(scores: DataFrame, range_rows: int) -> DataFrame:
+    """Per (class, score): positives, negatives and ``bucket``, the number of a range of falling scores.
+
+    The groups are stored once, so the scores behind them are computed once. A
+    range has about ``range_rows`` groups however many there are.
+    """
+    groups = cut_lineage(
+        scores.groupBy("class", "score").agg(
+            F.sum("is_class").cast("long").alias("pos"),
+            F.sum(1 - F.col("is_class")).cast("long").alias("neg"),
+        )
     )
-    disc = QuantileDiscretizer(numBuckets=max(2, buckets), inputCol="score", outputCol="bucket", relativeError=1e-3)
-    return disc.fit(groups).transform(groups).withColumn("bucket", F.col("bucket").cast("int"))
+    ranges = max(1, math.ceil(groups.count() / range_rows))
+    return cut_lineage(groups.repartitionByRange(ranges, F.col("class"), F.desc("score")).withColumn("bucket", F.spark_partition_id()))
 
 
-def score_group_totals(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
+def score_group_totals(scores: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Descending-score running totals per (class, distinct score).
 
     Input columns: ``class``, ``is_class`` (0/1) and ``score``. Output per
@@ -236,13 +244,13 @@ def score_group_totals(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFra
     class totals ``P`` and ``N``, and ``next_pos``/``next_neg`` of the next
     lower score (NULL for the lowest).
     """
-    groups = _score_groups(scores, buckets)
+    groups = _score_groups(scores, range_rows)
     per_bucket = groups.groupBy("class", "bucket").agg(
         F.sum("pos").alias("b_pos"),
         F.sum("neg").alias("b_neg"),
         F.max_by(F.struct("pos", "neg"), F.col("score")).alias("b_top"),
     )
-    down = Window.partitionBy("class").orderBy(F.desc("bucket"))
+    down = Window.partitionBy("class").orderBy("bucket")
     before = down.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("class")
     offsets = per_bucket.select(
@@ -254,8 +262,8 @@ def score_group_totals(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFra
         F.sum("b_neg").over(whole).alias("N"),
         F.lead("b_top", 1).over(down).alias("next_top"),
     )
-    # One row per (class, bucket): at most three times the bucket count.
-    joined = groups.join(F.broadcast(offsets), ["class", "bucket"])
+    # One row per range, and one more for each class that begins inside one.
+    joined = groups.join(bounded_broadcast(offsets), ["class", "bucket"])
     inner = Window.partitionBy("class", "bucket").orderBy(F.desc("score"))
     running = inner.rowsBetween(Window.unboundedPreceding, 0)
     nxt = F.lead(F.struct("pos", "neg"), 1).over(inner)
@@ -279,7 +287,7 @@ def score_group_totals(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFra
     ).drop("_first_bucket", "_rank_in_bucket", "_next")
 
 
-def roc_curve(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
+def roc_curve(scores: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """One-versus-rest ROC points per class from ``(class, is_class, score)`` rows.
 
     ``(0, 0)`` at threshold +Infinity, then one point per distinct score in
@@ -288,7 +296,7 @@ def roc_curve(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
     distinct-score points are kept). Classes without positives or negatives
     give no rows.
     """
-    g = score_group_totals(scores, buckets).where((F.col("P") > 0) & (F.col("N") > 0))
+    g = score_group_totals(scores, range_rows).where((F.col("P") > 0) & (F.col("N") > 0))
     keep = (
         F.col("is_first")
         | F.col("next_pos").isNull()
@@ -307,13 +315,13 @@ def roc_curve(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
     return origins.unionByName(points)
 
 
-def roc_auc(scores: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
+def roc_auc(scores: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Trapezoid area under each class's ROC curve (ties count half) and their macro mean.
 
     Rows ``down``, ``neutral``, ``up`` (NULL when a class lacks positives or
     negatives) and ``macro``, the mean of the non-NULL class values.
     """
-    g = score_group_totals(scores, buckets)
+    g = score_group_totals(scores, range_rows)
     per_class = g.groupBy("class").agg(
         F.sum(F.col("neg") * (F.col("tps") - F.col("pos") / 2.0)).alias("_area"),
         F.max("P").alias("P"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickframe.functions.symbols import normalize_symbol
 from tickframe.operators import corporate_actions
 from tickframe.plans import inputs
-from tickframe.session import run_dir
 from tickframe.sources import storage
 from tickframe.sources.tables import table_path
 
@@ -18,10 +17,9 @@ def _actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebased_price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every ticker's closes on one split and dividend basis, stored and read back."""
-    path = f"{run_dir(spark, 'rebased_prices')}/prices.parquet"
-    storage.write_parquet(corporate_actions.rebased_prices(inputs.bars(spark, tables_dir), _actions(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    """Every ticker's closes on one split and dividend basis, stored as the table ``rebased_prices``."""
+    rebased = corporate_actions.rebased_prices(inputs.bars(spark, tables_dir), _actions(spark, tables_dir))
+    return storage.replace_table(rebased, "rebased_prices")
 
 
 def corporate_action_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import datasets, decomposition
 from tickframe.operators.indicators import complete_cases as _complete
 from tickframe.plans import inputs
-from tickframe.session import cut_lineage, run_dir
+from tickframe.session import cut_lineage
 from tickframe.sources import storage
 
 KEYS = ["date", "ticker"]
@@ -43,14 +43,17 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return datasets.assemble_features(inputs.labelled_rows(spark, tables_dir)).select(*KEYS, "features", "label")
 
 
+def labelled_keys(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Keys of the labelled rows, stored because finding positions reads them twice."""
+    return cut_lineage(inputs.labelled_rows(spark, tables_dir).select(*KEYS, *columns))
+
+
 def chronological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return datasets.chronological_position(inputs.labelled_rows(spark, tables_dir).select(*KEYS)).select(
-        *KEYS, "position"
-    )
+    return datasets.chronological_position(labelled_keys(spark, tables_dir)).select(*KEYS, "position")
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return datasets.chronological_split(inputs.labelled_rows(spark, tables_dir).select(*KEYS)).select(*KEYS, "split")
+    return datasets.chronological_split(labelled_keys(spark, tables_dir)).select(*KEYS, "split")
 
 
 def capped_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = datasets.chronological_split(inputs.labelled_rows(spark, tables_dir).select(*KEYS, "label"))
+    split = datasets.chronological_split(labelled_keys(spark, tables_dir, "label"))
     return datasets.balanced_class_weights(split.where("split = 'train'"))
 
 
@@ -132,8 +135,8 @@ def write_component_table(prep: Prepared, path: str) -> DataFrame:
 
 
 def component_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = f"{run_dir(spark, 'components')}/components.parquet"
-    return write_component_table(prepared(spark, tables_dir), path)
+    """Replace the stored table ``components`` by the scores and labels of all labelled rows."""
+    return storage.replace_table(prepared(spark, tables_dir).scored.select(*KEYS, "pcs", "label"), "components")
 
 
 def component_rows(df: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 All jobs share one preparation (labelled rows stored once, z-scores, principal
 components) and the same chronological 80/20 split. With ``next_day`` they learn
 the move of the ticker's next trading row instead of the same day's. Every job stores its
-outputs under a fresh run folder in the checkpoint root and returns the main
+outputs in a fixed folder, where a later run replaces them, and returns the main
 result as a DataFrame read back from storage.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tickframe.functions.labels import CLASS_NAMES, CLASSES, UP
 from tickframe.operators import classifiers, datasets, evaluation
 from tickframe.plans.datasets import KEYS, Prepared, prepared, write_component_table
-from tickframe.session import run_dir
+from tickframe.session import cut_lineage, run_dir, table_dir
 from tickframe.sources import storage
 
 
@@ -31,7 +31,7 @@ class SplitRows:
 def split_rows(prep: Prepared) -> SplitRows:
     """Train rows (with balanced weights) and test rows of the prepared data."""
     rows = prep.scored.select(*KEYS, "label", "ret_5d", "z", "pcs").withColumn("up", (F.col("label") == UP).cast("int"))
-    split = datasets.chronological_split(rows)
+    split = cut_lineage(datasets.chronological_split(rows))
     train = datasets.with_class_weights(split.where("split = 'train'").drop("split", "position"))
     test = split.where("split = 'test'").drop("split", "position")
     return SplitRows(train, test)
@@ -77,7 +77,7 @@ def logistic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_baseline_job(spark: SparkSession, tables_dir: str, next_day: bool = False) -> DataFrame:
     """Components, a balanced logistic model and its per-class hold-out report (stored)."""
-    out = run_dir(spark, "logistic")
+    out = table_dir(spark, "logistic")
     prep = prepared(spark, tables_dir, next_day)
     write_component_table(prep, f"{out}/components.parquet")
     storage.write_parquet(logistic_scores(prep), f"{out}/scored.parquet")
@@ -99,7 +99,7 @@ def forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_threshold_job(spark: SparkSession, tables_dir: str, next_day: bool = False) -> DataFrame:
     """Forest scores, the best threshold pair on them, and the tuned decisions' report."""
-    out = run_dir(spark, "forest")
+    out = table_dir(spark, "forest")
     prep = prepared(spark, tables_dir, next_day)
     storage.write_parquet(forest_scores(prep), f"{out}/scored.parquet")
     scored = _probability_columns(spark.read.parquet(f"{out}/scored.parquet"))
@@ -117,7 +117,7 @@ def forest_threshold_job(spark: SparkSession, tables_dir: str, next_day: bool =
 def network_fit(prep_rows: DataFrame):
     """Fit the network on the training rows of keyed component rows with ``label``."""
     rows = prep_rows.withColumn("up", (F.col("label") == UP).cast("int"))
-    split = datasets.chronological_split(rows)
+    split = cut_lineage(datasets.chronological_split(rows))
     train = split.where("split = 'train'").drop("split", "position")
     test = split.where("split = 'test'").drop("split", "position")
     return classifiers.fit_network(train, "pcs", "up"), train, test
@@ -162,6 +162,13 @@ SETTINGS_SCHEMA = T.StructType(
         T.StructField("early_stopping", T.BooleanType(), True),
         T.StructField("validation_fraction", T.DoubleType(), True),
         T.StructField("n_iter_no_change", T.IntegerType(), True),
+        T.StructField("layers", T.ArrayType(T.IntegerType()), True),
+        T.StructField("iterations_per_round", T.IntegerType(), True),
+        T.StructField("tol", T.DoubleType(), True),
+        T.StructField("seed", T.LongType(), True),
+        T.StructField("block_size", T.IntegerType(), True),
+        T.StructField("rounds", T.IntegerType(), True),
+        T.StructField("best_round", T.IntegerType(), True),
     ]
 )
 
@@ -190,7 +197,7 @@ def mlp_job(spark: SparkSession, tables_dir: str, next_day: bool = False) -> Dat
     from tickframe.plans.clusters import run_cluster_job
 
     prep = prepared(spark, tables_dir, next_day)
-    out = run_dir(spark, "network")
+    out = table_dir(spark, "network")
     clusters = run_cluster_job(spark, prep, f"{out}/clusters")
     return run_mlp_job(spark, clusters.table, out)
 

@@ -37,6 +37,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tickframe/{name}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The fixed place of a table or of a job's results, which every run replaces."""
+    return f"{checkpoint_root(spark)}/tickframe/tables/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and drop its lineage.
 
