@@ -104,3 +104,28 @@ def test_few_vectors_are_all_returned(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (2, [1.0, 1.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_repeated_and_odd_vectors(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 1.0]), (3, [9.0]), (4, [9.0, 9.0, 9.0]), (None, [5.0, 5.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 2.0), (0, 2, 2, 1.0)]
+
+
+ARTICLE = "".join(f"<p>{'This paragraph tells in several plain sentences what happened in the town that day. ' * 3}Part {i}.</p>" for i in range(4))
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<form id='page' method='post'><article>{ARTICLE}</article></form>",
+        f"<div><form><main>{ARTICLE}</main></form></div>",
+        f"<form id='page'><div>{ARTICLE}</div></form>",
+        f"<a name='top'><div>{ARTICLE}</div>",
+        f"<p><a href='/'>Home</p><div>{ARTICLE}</div>",
+    ],
+)
+def test_articles_in_forms_and_after_open_anchors(spark, body):
+    pages = spark.createDataFrame([(1, "http://example.com/", f"<html><body>{body}</body></html>")], "page_id long, url string, html string")
+    assert main_text(pages).first().text.count("Part ") == 4

@@ -101,6 +101,8 @@ class _Blocks(HTMLParser):
             self._at[self._open.pop()[0]].pop()
             if self._firm[-1] == len(self._open):
                 self._firm.pop()
+        if self._links > len(self._open):  # a link without an end tag ends with the element around it
+            self._links = 0
 
     def _end_omitted(self, tag: str) -> None:
         """Close the elements that end where ``tag`` starts."""
@@ -117,7 +119,8 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
-            self._links = 1
+            # The depth of the link; anchors without an address only mark a place.
+            self._links = len(self._open) if any(k == "href" for k, _ in attrs) else 0
         if tag == "br":
             self._text.append("\n")
         if tag in INLINE:
@@ -129,6 +132,10 @@ class _Blocks(HTMLParser):
         _, article, furniture, hidden = self._open[-1]
         if tag in ARTICLE and not self._at[tag] and furniture < CERTAIN:
             furniture = 0
+        elif tag == "form":
+            # Some sites wrap the whole page into one form. An article or main element within any form still counts.
+            if self.found or self._open[-1][0] != "body":
+                furniture = max(furniture, NAMED)
         elif tag in FURNITURE:
             furniture = CERTAIN
         elif tag not in ("html", "body"):

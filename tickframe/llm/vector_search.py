@@ -25,13 +25,16 @@ class SortedProjections:
     """A block of vectors under random projections, each in sorted order."""
 
     def __init__(self, vectors: np.ndarray, longest: float, seed: int = 3) -> None:
-        self.vectors = vectors
+        self.vectors, self.longest = vectors, longest
         unit = vectors / longest
         rest = np.sqrt(np.maximum(0.0, 1.0 - (unit * unit).sum(axis=1)))
         self.lines = np.random.default_rng(seed).standard_normal((PROJECTIONS, vectors.shape[1] + 1))
         places = self.lines @ np.column_stack([unit, rest]).T
         self.order = np.argsort(places, axis=1, kind="stable")
-        self.places = np.take_along_axis(places, self.order, axis=1)
+        # All sorted arrays in one, each lifted above the one before, so that one search serves them all.
+        self.lift = np.arange(PROJECTIONS) * 4 * np.abs(places).max(initial=1.0)
+        self.places = (np.take_along_axis(places, self.order, axis=1) + self.lift[:, None]).ravel()
+        self.rough = vectors.astype(np.float32)
 
     def search(self, query: np.ndarray, wanted: int, share: float, collisions: float) -> np.ndarray:
         """Positions of the vectors to verify: at least ``wanted`` plus ``share`` of the block.
@@ -41,22 +44,31 @@ class SortedProjections:
         """
         n = len(self.vectors)
         enough = min(n, wanted + int(share * n))
-        centre = self.lines[:, :-1] @ (query / np.sqrt(query @ query))
-        hits = np.zeros(n, np.uint8)
-        middle = [int(np.searchsorted(p, c)) for p, c in zip(self.places, centre, strict=True)]
+        centre = self.lines[:, :-1] @ (query / np.sqrt(query @ query)) + self.lift
+        hits = np.zeros(n, np.int64)
+        begin = np.arange(PROJECTIONS) * n
+        middle = (np.searchsorted(self.places, centre) - begin).clip(0, n)
         low, high, width = middle, middle, 0.5
         while True:
-            below = [int(np.searchsorted(p, c - width)) for p, c in zip(self.places, centre, strict=True)]
-            above = [int(np.searchsorted(p, c + width, "right")) for p, c in zip(self.places, centre, strict=True)]
-            for order, a, b, c, d in zip(self.order, below, low, high, above, strict=True):
-                hits[order[a:b]] += 1
-                hits[order[c:d]] += 1
+            below = (np.searchsorted(self.places, centre - width) - begin).clip(0, n)
+            above = (np.searchsorted(self.places, centre + width, "right") - begin).clip(0, n)
+            reached = [part for order, a, b, c, d in zip(self.order, below, low, high, above, strict=True) for part in (order[a:b], order[c:d])]
+            hits += np.bincount(np.concatenate(reached), minlength=n)
             low, high = below, above
             found = np.flatnonzero(hits >= collisions * PROJECTIONS)
             if len(found) >= enough:
                 return found
             width *= 1.25
 
+    def best(self, at: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
+        """Those of the positions ``at`` that can be among the ``k`` largest inner products."""
+        if len(at) <= k:
+            return at
+        rough = self.rough[at] @ query.astype(np.float32)
+        # Single precision is off by less than this for vectors of such lengths.
+        error = 1e-5 * np.sqrt(query @ query) * self.longest
+        return at[rough >= np.partition(rough, -k)[-k] - error]
+
 
 def _nearest(k: int, share: float, collisions: float, longest: float):
     def run(queries: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
@@ -65,7 +77,7 @@ def _nearest(k: int, share: float, collisions: float, longest: float):
             ids, index = base["vec_id"].to_numpy(), SortedProjections(np.stack(base["vec"].to_numpy()).astype(float), longest)
             for query_id, vector in zip(queries["vec_id"], queries["vec"], strict=True):
                 query = np.asarray(vector, float)
-                at = index.search(query, k + 1, share, collisions)
+                at = index.best(index.search(query, k + 1, share, collisions), query, k + 1)
                 score = (index.vectors[at] * query).sum(axis=1)
                 at, score = at[ids[at] != query_id], score[ids[at] != query_id]
                 best = np.lexsort((ids[at], -score))[:k]
@@ -84,12 +96,17 @@ def nearest_vectors(
     and equally long arrays. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
     and ``score``, the inner product in double precision; ties go to the smaller
     id. Null or zero vectors and those with null or non-finite components take no
-    part. ``share`` of each block is verified at least; more raises recall.
+    part, nor do vectors whose length is not that of most others. Rows that
+    repeat an id count once, with the smallest of their vectors in order of
+    components. ``share`` of each block is verified at least; more raises recall.
     """
     whole = F.col(vector).cast("array<double>").alias("vec")
     length = F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x)
     usable = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), whole, is_query.alias("is_query")).withColumn("length", F.sqrt(length))
     usable = usable.where((F.col("length") > 0) & (F.col("length") < float("inf")))
+    common = usable.groupBy(F.size("vec").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    usable = usable.where(F.size("vec") == (common["size"] if common else 0))
+    usable = usable.groupBy("vec_id").agg(F.min(F.struct("vec", "length")).alias("v"), F.max("is_query").alias("is_query")).select("vec_id", "v.*", "is_query")
     n, n_queries, longest = usable.agg(F.count("*"), F.count_if("is_query"), F.max("length")).first()
     blocks, query_blocks = -(-n // BLOCK_VECTORS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
 
