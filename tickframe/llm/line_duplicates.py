@@ -325,6 +325,7 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` without repeated lines, for every document.
 
     The other lines keep their order and their characters. A null text stays null.
+    Rows that repeat a ``doc_id`` must repeat the text.
     """
     removed = repeated_lines(documents, percent).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
     lines = F.split("text", "\n", -1)
