@@ -1,28 +1,36 @@
 """Text quality as perplexity under a language model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model of four consecutive
-characters. Characters are read as 64 symbols, so the model has at most 64**4
-entries however large the corpus: that bound allows to broadcast it. Counts are
-gathered from all trusted documents, and joined with the totals of their
-contexts in shards of contexts. A document is rejected when its perplexity lies
-beyond a high quantile of trusted documents of its language that the model has
-not seen.
+characters. Characters are UTF-16 units, so four of them fill one 64-bit number
+exactly and every script is told apart. The runs of four are counted over all
+documents, with how often trusted ones hold each; their chances are computed by
+joins sharded by run, in which no key meets more than 65,536 rows.
+
+The most frequent runs, a fixed number, are sent to the texts and cover nearly
+all of each. The others are joined with the documents that hold them. None of
+those can be a hot key, because every more frequent run was sent. A document is
+rejected when its perplexity lies beyond a high quantile of trusted documents
+of its language that the model has not seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.words import small_slices, text_bytes
+from tickframe.llm.words import small_slices
 from tickframe.operators.joins import bounded_broadcast
 from tickframe.session import cut_lineage
 
-ORDER, SYMBOLS = 4, 64
+ORDER, UNIT_BITS = 4, 16
+
+# The most frequent runs of the corpus, whose chances are sent to every task: 12 bytes each.
+SENT_RUNS = 1 << 19
 
 # One trusted document in so many sets the thresholds and is kept from the counts.
 HELD_OUT = 5
@@ -31,50 +39,37 @@ HELD_OUT = 5
 CREDIT = 60
 
 
-def _symbols() -> np.ndarray:
-    """Symbol of each byte: letters by case, digits as one, common marks apart, the rest in groups."""
-    symbol = np.zeros(256, np.int64)
-    for k, c in enumerate(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz \n.,"):
-        symbol[c] = k + 1
-    symbol[48:58] = 57
-    symbol[[ord(c) for c in "'\"()-:;?"]] = 58
-    symbol[[ord(c) for c in "!#$%&*+/<=>@[\\]^_`{|}~"]] = 59
-    symbol[128:192] = 60 + np.arange(64) // 32
-    symbol[192:] = 62 + (np.arange(64) >= 32)
-    return symbol
-
-
-_SYMBOL = _symbols()
-
-
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Number of every run of four symbols, and the number of runs of each text."""
-    data, offsets = text_bytes(texts)
-    symbols = _SYMBOL[data]
-    sizes = np.maximum(np.diff(offsets) - ORDER + 1, 0)
+def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of four characters as one number, digits read as 0, and the number of runs of each text."""
+    encoded = [(text or "").encode("utf-16-le") for text in texts.to_pylist()]
+    lengths = np.array([len(text) // 2 for text in encoded], np.int64)
+    units = np.frombuffer(b"".join(encoded), np.uint16).astype(np.uint64)
+    units[(units >= 48) & (units < 58)] = 48
+    sizes = np.maximum(lengths - ORDER + 1, 0)
     if not sizes.sum():
-        return symbols[:0], sizes
-    runs = sum(symbols[k : len(symbols) - ORDER + 1 + k] * SYMBOLS ** (ORDER - 1 - k) for k in range(ORDER))
-    inside = np.ones(len(symbols) + 1, bool)
-    for k in range(1, ORDER):
-        inside[np.maximum(offsets[1:] - k, offsets[:-1])[np.diff(offsets) > 0]] = False
-    return runs[inside[: len(runs)]], sizes
+        return units[:0].view(np.int64), sizes
+    runs = np.zeros(len(units) - ORDER + 1, np.uint64)
+    for k in range(ORDER):
+        runs = runs << np.uint64(UNIT_BITS) | units[k : k + len(runs)]
+    # A run must end in the text in which it starts.
+    left = np.repeat(np.cumsum(lengths), lengths)[: len(runs)] - np.arange(len(runs))
+    return runs[left >= ORDER].view(np.int64), sizes
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of one task."""
-    total = np.zeros(SYMBOLS**ORDER, np.int32)
+    """How often each run occurs in some texts, and how often in trusted ones."""
     for batch in batches:
         for part in small_slices(batch, "text"):
-            runs, counts = np.unique(_grams(part.column("text"))[0], return_counts=True)
-            total[runs] += counts
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found], pa.int64())], ["gram", "n"])
+            runs, sizes = _runs(part.column("text"))
+            trusted = np.repeat(part.column("trusted").to_numpy(zero_copy_only=False).astype(bool), sizes)
+            for chosen, weight in ((trusted, 1), (~trusted, 0)):
+                found, n = np.unique(runs[chosen], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(n * weight)], ["run", "everywhere", "n"])
 
 
 def _discounts(counts: DataFrame) -> list[float]:
-    """Kneser-Ney discounts for counts of 1, 2 and more, from how many grams occur 1 to 4 times."""
-    seen = dict(counts.where("n <= 4").groupBy("n").count().collect())
+    """Kneser-Ney discounts for counts of 1, 2 and more, from how many runs occur 1 to 4 times."""
+    seen = dict(counts.where("n between 1 and 4").groupBy("n").count().collect())
     n = [seen.get(k, 0) for k in range(1, 5)]
     if 0 in n:
         return [0.5, 0.75, 0.9]
@@ -82,26 +77,78 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
 
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Natural log of the chance of each symbol after each context of three, as one flat table."""
-    counts = cut_lineage(trusted.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    levels = [counts]
-    for size in range(ORDER - 1, 0, -1):
-        # Lower orders count in how many different contexts a gram occurs.
-        levels.append(levels[-1].groupBy((F.col("gram") % SYMBOLS**size).alias("gram")).agg(F.count("*").alias("n")))
-    chance = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for size, level in enumerate(reversed(levels), 1):
-        one, two, more = _discounts(level)
-        held = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        shared = level.select("gram", "n", held.alias("held"), F.expr(f"gram div {SYMBOLS}").alias("context"))
-        totals = shared.groupBy("context").agg(F.sum("n").alias("total"), F.sum("held").alias("spare"))
-        rows = shared.join(totals, "context").select("gram", "context", ((F.col("n") - F.col("held")) / F.col("total")).alias("own"), (F.col("spare") / F.col("total")).alias("back")).toPandas()
-        back = np.ones(SYMBOLS ** (size - 1), np.float32)
-        back[rows["context"]] = rows["back"]
-        lower = chance.reshape(1, -1, SYMBOLS) if size > 1 else chance.reshape(1, 1, SYMBOLS)
-        chance = (back.reshape(SYMBOLS if size > 1 else 1, -1, 1) * lower).ravel()
-        chance[rows["gram"]] += rows["own"]
-    return np.log(chance, out=chance).astype(np.float16)
+def chances(counts: DataFrame, size: int = ORDER) -> DataFrame:
+    """``run`` and ``chance``: how likely its last character follows the others.
+
+    ``counts`` has every ``run`` of ``size`` characters to be judged and its count
+    ``n`` in trusted text, which may be 0.
+    """
+    one, two, more = _discounts(counts)
+    held = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+    context = Window.partitionBy(F.shiftrightunsigned("run", UNIT_BITS))
+    total = F.sum("n").over(context)
+    shares = counts.select(
+        "run",
+        F.when(total > 0, (F.col("n") - held) / total).otherwise(0.0).alias("own"),
+        F.when(total > 0, F.sum(held).over(context) / total).otherwise(1.0).alias("back"),
+    )
+    if size == 1:
+        return shares.select("run", (F.col("own") + F.col("back") / (1 << UNIT_BITS)).alias("chance"))
+    ending = F.col("run").bitwiseAND(F.lit((1 << UNIT_BITS * (size - 1)) - 1))
+    # Shorter runs count in how many different longer ones they end.
+    shorter = cut_lineage(counts.groupBy(ending.alias("run")).agg(F.count_if(F.col("n") > 0).alias("n")))
+    lower = chances(shorter, size - 1).toDF("ending", "lower")
+    return shares.withColumn("ending", ending).join(lower, "ending").select("run", (F.col("own") + F.col("back") * F.col("lower")).alias("chance"))
+
+
+class Sent(NamedTuple):
+    """Runs in ascending order and the natural log of their chances."""
+
+    runs: np.ndarray
+    logs: np.ndarray
+
+
+def _score(sent):
+    """The loss of each text over the runs that were sent, and its other runs with their counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, logs = sent.value
+        for batch in batches:
+            for part in small_slices(batch, "text"):
+                runs, sizes = _runs(part.column("text"))
+                at = np.minimum(np.searchsorted(known, runs), max(len(known) - 1, 0))
+                found = known[at] == runs if len(known) else np.zeros(len(runs), bool)
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                loss = -np.bincount(text[found], logs[at[found]], minlength=len(sizes)) if len(known) else np.zeros(len(sizes))
+                others = np.concatenate([[0], np.cumsum(np.bincount(text[~found], minlength=len(sizes)))]).astype(np.int32)
+                columns = {"loss": pa.array(loss), "n_runs": pa.array(sizes), "others": pa.ListArray.from_arrays(pa.array(others), pa.array(runs[~found]))}
+                scored = part.drop_columns(["text"])
+                for name, values in columns.items():
+                    scored = scored.append_column(name, values)
+                yield scored
+
+    return run
+
+
+def losses(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The other columns of ``texts``, ``n_runs`` and ``loss``, the negative log chance of the whole ``text``.
+
+    ``trusted`` has the ``doc_id`` of the documents whose runs are counted.
+    """
+    marked = texts.select("doc_id", "text").join(bounded_broadcast(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    counted = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(_count, "run long, everywhere long, n long")
+    counts = cut_lineage(counted.groupBy("run").agg(F.sum("everywhere").alias("everywhere"), F.sum("n").alias("n")))
+    judged = cut_lineage(chances(counts.select("run", "n")).select("run", F.log("chance").alias("log")))
+    frequent = counts.orderBy(F.desc("everywhere"), "run").limit(SENT_RUNS).select("run")
+    table = judged.join(frequent, "run", "left_semi").toArrow().sort_by("run")
+    sent = Sent(table["run"].to_numpy(), table["log"].to_numpy().astype(np.float32))
+
+    others = [f for f in texts.schema.fields if f.name != "text"]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["loss double, n_runs long, others array<long>"])
+    scored = texts.select(*(f.name for f in others), "text").mapInArrow(_score(texts.sparkSession.sparkContext.broadcast(sent)), schema)
+    scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
+    rest = scored.select("row", F.explode("others").alias("run")).join(judged, "run").groupBy("row").agg(F.sum("log").alias("more"))
+    return scored.join(rest, "row", "left").withColumn("loss", F.col("loss") - F.coalesce("more", F.lit(0.0))).drop("row", "others", "more")
 
 
 def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
@@ -109,29 +156,16 @@ def score_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
 
     ``trusted_ids`` has the ``doc_id`` of trusted documents. Returns ``doc_id``,
     ``lang``, ``n_runs`` (scored characters), ``perplexity`` (per character;
-    null for texts under four bytes), ``threshold`` (``slack`` times the
+    null for texts under four characters), ``threshold`` (``slack`` times the
     quantile of the language, or of all languages where it has no trusted text
     held out) and ``kept``. Null and very short texts are kept, as is everything
     when no text is trusted.
     """
     texts = documents.select("doc_id", "lang", "text")
-    # Ids are checked for size and sent to the texts, which then need no shuffle.
-    trusted = bounded_broadcast(cut_lineage(trusted_ids.select("doc_id").distinct()))
+    ids = cut_lineage(trusted_ids.select("doc_id").distinct())
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    model = documents.sparkSession.sparkContext.broadcast(train(texts.where(~held_out).join(trusted, "doc_id", "left_semi")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in small_slices(batch, "text"):
-                runs, sizes = _grams(part.column("text"))
-                ends = np.concatenate([[0.0], np.cumsum(model.value[runs], dtype=np.float64)])
-                at = np.concatenate([[0], np.cumsum(sizes)])
-                loss = pa.array(ends[at[:-1]] - ends[at[1:]])
-                yield part.drop_columns(["text"]).append_column("loss", loss).append_column("n_runs", pa.array(sizes))
-
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    scored = cut_lineage(texts.mapInArrow(score, f"doc_id {id_type}, lang string, loss double, n_runs long"))
-    judged = scored.where(held_out).join(trusted, "doc_id", "left_semi").where("n_runs > 0")
+    scored = cut_lineage(losses(texts, ids.where(~held_out)))
+    judged = scored.where(held_out).join(bounded_broadcast(ids), "doc_id", "left_semi").where("n_runs > 0")
     average = F.sum("loss") / F.sum("n_runs")
     means = judged.groupBy("lang").agg(average.alias("mean"))
     overall = judged.agg(average.alias("mean_all"))
