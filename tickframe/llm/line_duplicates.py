@@ -71,14 +71,17 @@ def _rarity(texts: DataFrame) -> Rarity:
     return Rarity(rank, int((total <= BLOCK_LINES).sum()))
 
 
-def _lines(part: pa.RecordBatch, hasher: WordHasher, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """Row and number of every line of a batch, and its distinct words from rare to frequent.
+def _split(part: pa.RecordBatch) -> pa.ListArray:
+    """The lines of every text of a batch."""
+    return pc.split_pattern(pc.fill_null(part.column("text").cast(pa.large_string()), ""), "\n")
+
+
+def _word_sets(lines: pa.Array, hasher: WordHasher, rank: np.ndarray) -> Ragged:
+    """The distinct words of every line from rare to frequent.
 
     A word's code is its hash with the bucket replaced by the bucket's rank, so codes sort by rarity.
     """
-    lines = pc.split_pattern(pc.fill_null(part.column("text").cast(pa.large_string()), ""), "\n")
-    per_text = pc.list_value_length(lines).to_numpy(zero_copy_only=False)
-    words, offsets = hasher.words(lines.flatten())
+    words, offsets = hasher.words(lines)
     below = np.uint64(64 - BUCKET_BITS)
     codes = rank[_bucket(words)] << below | words & ((np.uint64(1) << below) - np.uint64(1))
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
@@ -86,9 +89,7 @@ def _lines(part: pa.RecordBatch, hasher: WordHasher, rank: np.ndarray) -> tuple[
     new = np.ones(len(codes), bool)
     new[1:] = codes[1:] != codes[:-1]
     new[offsets[:-1][np.diff(offsets) > 0]] = True
-    row = np.repeat(np.arange(len(per_text)), per_text)
-    number = np.arange(len(row)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    return row, number, Ragged(codes[new], np.concatenate([[0], np.cumsum(new)])[offsets])
+    return Ragged(codes[new], np.concatenate([[0], np.cumsum(new)])[offsets])
 
 
 def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
@@ -114,7 +115,11 @@ def _described(rarity, percent: int):
         hasher = WordHasher()
         for batch in batches:
             for part in small_slices(batch, "text"):
-                row, number, (words, ends) = _lines(part, hasher, rarity.value.rank)
+                lines = _split(part)
+                per_text = pc.list_value_length(lines).to_numpy(zero_copy_only=False)
+                row = np.repeat(np.arange(len(per_text)), per_text)
+                number = np.arange(len(row)) - np.repeat(np.cumsum(per_text) - per_text, per_text) + part.column("base").to_numpy()[row]
+                words, ends = _word_sets(lines.flatten(), hasher, rarity.value.rank)
                 filled = np.flatnonzero(np.diff(ends))
                 size, starts = np.diff(ends)[filled], ends[filled]
                 key = np.add.reduceat(mix64(words), starts) if len(filled) else words
@@ -122,7 +127,7 @@ def _described(rarity, percent: int):
                 frequent = rare & (_bucket(words) >= rarity.value.crowded)
                 columns = [
                     part.column("doc_id").take(pa.array(row[filled])),
-                    pa.array(number[filled].astype(np.int32)),
+                    pa.array(number[filled]),
                     pa.array(size.astype(np.int32)),
                     pa.array(mix64(key).view(np.int64)),
                     _ragged_list(words[frequent], np.bincount(np.repeat(np.arange(len(size)), size)[frequent], minlength=len(size))),
@@ -134,13 +139,16 @@ def _described(rarity, percent: int):
 
 def _wanted_lines(part: pa.RecordBatch, hasher: WordHasher, rank: np.ndarray) -> tuple[pa.Array, np.ndarray, Ragged]:
     """Document, number and words of the lines whose numbers stand in ``wanted``."""
-    row, number, (words, ends) = _lines(part, hasher, rank)
+    lines = _split(part)
+    per_text = pc.list_value_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
     of = pc.list_parent_indices(part.column("wanted")).to_numpy()
-    at = np.searchsorted(row, of) + part.column("wanted").flatten().to_numpy()
-    size = np.diff(ends)[at]
-    stops = np.cumsum(size)
-    inside = np.arange(size.sum()) + np.repeat(ends[at] - (stops - size), size)
-    return part.column("doc_id").take(pa.array(of)), number[at].astype(np.int32), Ragged(words[inside], np.concatenate([[0], stops]))
+    number = part.column("wanted").flatten().to_numpy()
+    line = number - part.column("base").to_numpy()[of]
+    # The other numbers belong to another text with the same id.
+    here = (line >= 0) & (line < per_text[of])
+    of, number, line = of[here], number[here], line[here]
+    chosen = lines.flatten().take(pa.array((np.cumsum(per_text) - per_text)[of] + line))
+    return part.column("doc_id").take(pa.array(of)), number, _word_sets(chosen, hasher, rank)
 
 
 def _entries(rarity, percent: int):
@@ -208,7 +216,8 @@ def _close_pairs(at: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.n
         shared = -(-percent * both // (100 + percent))
         apart = np.bitwise_count(at["low"][a] ^ at["low"][b]).astype(np.int64) + np.bitwise_count(at["high"][a] ^ at["high"][b])
         left = np.minimum(size[a] - position[a], size[b] - position[b])
-        close = (apart <= both - 2 * shared) & (left >= shared)
+        # Equal rows put the same line there twice.
+        close = (apart <= both - 2 * shared) & (left >= shared) & ((doc[a] != doc[b]) | (line[a] != line[b]))
         x, y, apart = a[close], b[close], apart[close]
         first = (doc[x] < doc[y]) | ((doc[x] == doc[y]) & (line[x] < line[y]))
         yield y[first], x[first], apart[first]
@@ -263,13 +272,27 @@ def _with_wanted(texts: DataFrame, places: DataFrame) -> DataFrame:
 def _similar(texts: DataFrame, pairs: DataFrame, rarity, percent: int) -> DataFrame:
     """Those ``pairs`` of lines whose full sets are similar enough."""
     places = pairs.select(*PLACE).union(pairs.select("doc_id2", "line2")).distinct()
-    sets = cut_lineage(_with_wanted(texts, places).mapInArrow(_sets(rarity), "doc_id long, line int, words array<long>"))
+    sets = cut_lineage(_with_wanted(texts, places).mapInArrow(_sets(rarity), "doc_id long, line long, words array<long>"))
     other = sets.toDF("doc_id2", "line2", "words2")
     shared = F.size(F.array_intersect("words", "words2"))
     alike = 100 * shared >= percent * (F.size("words") + F.size("words2") - shared)
     return pairs.join(sets, PLACE).join(other, ["doc_id2", "line2"]).where(alike).select(*PLACE)
 
 
+def _placed(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``base``, the number of the text's first line.
+
+    It is 0, except where several rows have the same id: there it comes from the
+    text, so that no two different texts share a place.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    repeated = cut_lineage(texts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("again")))
+    if repeated.isEmpty():
+        return texts.withColumn("base", F.lit(0).cast("long"))
+    base = F.shiftleft(F.xxhash64("text").bitwiseAND(F.lit((1 << 32) - 1)), 31)
+    return texts.join(bounded_broadcast(repeated), "doc_id", "left").select("doc_id", "text", F.when(F.col("again"), base).otherwise(F.lit(0)).cast("long").alias("base"))
+
+
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that is similar to an earlier one.
 
@@ -279,13 +302,17 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     lines which are themselves removed is removed too. Lines without words, and
     null texts, are never repeated lines.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    rarity = documents.sparkSession.sparkContext.broadcast(_rarity(texts))
-    lines = cut_lineage(texts.mapInArrow(_described(rarity, percent), "doc_id long, line int, size int, key long, frequent array<long>"))
+    return _repeated_lines(_placed(documents), percent)
+
+
+def _repeated_lines(placed: DataFrame, percent: int) -> DataFrame:
+    texts = placed.where("doc_id is not null")
+    rarity = placed.sparkSession.sparkContext.broadcast(_rarity(texts))
+    lines = cut_lineage(texts.mapInArrow(_described(rarity, percent), "doc_id long, line long, size int, key long, frequent array<long>"))
     firsts = cut_lineage(lines.groupBy("key", "size").agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*"))
 
     def entries(places: DataFrame) -> DataFrame:
-        schema = "word long, doc_id long, line int, size int, position int, low long, high long"
+        schema = "word long, doc_id long, line long, size int, position int, low long, high long"
         return _with_wanted(texts, places).mapInArrow(_entries(rarity, percent), schema)
 
     # Every two blocks of a crowded word's lines meet in one task.
@@ -300,9 +327,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     def met(rows: DataFrame, every: bool) -> DataFrame:
         together = rows.drop("blocks").repartition("word", "pair").sortWithinPartitions("word", "pair", "size")
-        return together.mapInArrow(_candidates(percent, every), "doc_id long, line long, apart long, doc_id2 long, line2 long, n long").withColumns(
-            {"line": F.col("line").cast("int"), "line2": F.col("line2").cast("int")}
-        )
+        return together.mapInArrow(_candidates(percent, every), "doc_id long, line long, apart long, doc_id2 long, line2 long, n long")
 
     other = F.struct("doc_id2", "line2")
     closest = cut_lineage(
@@ -325,14 +350,16 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` without repeated lines, for every document.
 
     The other lines keep their order and their characters. A null text stays null.
-    Rows that repeat a ``doc_id`` must repeat the text.
+    Different texts with the same ``doc_id`` are told apart and follow each other
+    in a fixed order; rows that are equal in both lose the same lines.
     """
-    removed = repeated_lines(documents, percent).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
+    placed = _placed(documents)
+    removed = _repeated_lines(placed, percent).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
     lines = F.split("text", "\n", -1)
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.filter(lines, lambda _, i: ~F.array_contains(gone, i))
+    here = (F.size(lines) + F.col("base")).cast("long")
+    gone = F.filter(F.coalesce("removed", F.array().cast("array<long>")), lambda n: (n >= F.col("base")) & (n < here))
+    kept = F.filter(lines, lambda _, i: ~F.array_contains(gone, i + F.col("base")))
     return (
-        documents.select("doc_id", "text")
-        .join(bounded_broadcast(cut_lineage(removed)), "doc_id", "left")
+        placed.join(bounded_broadcast(cut_lineage(removed)), "doc_id", "left")
         .select("doc_id", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed"), F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"))
     )
