@@ -338,8 +338,10 @@ def _repeated_lines(placed: DataFrame, percent: int) -> DataFrame:
     matched = cut_lineage(_similar(texts, closest, rarity, percent))
     unsure = cut_lineage(closest.where("others").join(matched, PLACE, "left_anti").select(*PLACE))
     if not unsure.isEmpty():
-        words = cut_lineage(entries(unsure).select("word").distinct())
-        marked = dealt.join(bounded_broadcast(words), "word", "left_semi").join(bounded_broadcast(unsure.withColumn("unsure", F.lit(1))), PLACE, "left")
+        words = cut_lineage(entries(unsure).groupBy("word").agg(F.min("size").alias("shortest"), F.max("size").alias("longest")))
+        possible = (100 * F.col("size") >= percent * F.col("shortest")) & (100 * F.col("longest") >= percent * F.col("size"))
+        near = dealt.join(bounded_broadcast(words), "word").where(possible).drop("shortest", "longest")
+        marked = near.join(bounded_broadcast(unsure.withColumn("unsure", F.lit(1))), PLACE, "left")
         rest = met(marked.fillna(0, ["unsure"]), every=True)
         matched = matched.union(_similar(texts, cut_lineage(rest.select(*PLACE, "doc_id2", "line2").distinct()), rarity, percent))
     kept = firsts.join(matched, PLACE, "left_anti")
