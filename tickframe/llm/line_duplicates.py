@@ -358,10 +358,11 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     placed = _placed(documents)
     removed = _repeated_lines(placed, percent).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
     lines = F.split("text", "\n", -1)
-    here = (F.size(lines) + F.col("base")).cast("long")
-    gone = F.filter(F.coalesce("removed", F.array().cast("array<long>")), lambda n: (n >= F.col("base")) & (n < here))
+    gone = F.coalesce("removed", F.array().cast("array<long>"))
     kept = F.filter(lines, lambda _, i: ~F.array_contains(gone, i + F.col("base")))
+    n_lines, n_kept = F.coalesce(F.size(lines), F.lit(0)), F.coalesce(F.size("kept"), F.lit(0))
     return (
         placed.join(bounded_broadcast(cut_lineage(removed)), "doc_id", "left")
-        .select("doc_id", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed"), F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"))
+        .select("doc_id", "text", n_lines.alias("n_lines"), F.when(F.size(gone) > 0, kept).otherwise(lines).alias("kept"))
+        .select("doc_id", "n_lines", (F.col("n_lines") - n_kept).alias("n_removed"), F.array_join("kept", "\n").alias("text"))
     )
