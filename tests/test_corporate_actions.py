@@ -33,6 +33,20 @@ def test_prices_come_to_one_basis(spark, actions):
     assert found == {("A", DAY[1]): (90.0, pytest.approx(45.0)), ("A", DAY[7]): (50.0, 50.0), ("B", DAY[1]): (None, 7.0)}
 
 
+def test_weeks_on_one_split_basis(spark, actions):
+    nan = float("nan")
+    rows = [
+        # Fetched before the split of day 11: prices halve and the volume doubles.
+        ("A", DAY[0], None, 12.0, 8.0, 10.0, 5.0, 1, at(4)), ("A", DAY[1], 9.0, 14.0, nan, 0.0, 0.0, 1, at(4)), ("A", DAY[1], 9.0, 14.0, nan, 0.0, 0.0, 1, at(4)),
+        # An older delivery of the first day, and the next week as fetched after the split.
+        ("A", DAY[0], 99.0, 99.0, 1.0, 99.0, 99.0, 0, at(2)), ("A", DAY[7], 3.0, 4.0, 2.0, 3.5, None, 2, at(20)), ("A", DAY[8], 5.0, 6.0, 1.0, 5.5, None, 2, at(20)),
+        ("B", DAY[6], 1.0, None, None, None, 7.0, 1, at(8)), ("B", DAY[7], None, None, None, 2.0, 7.0, 1, at(8)), ("C", DAY[7], 1.0, 1.0, 1.0, None, 7.0, 1, at(8)),
+    ]
+    bars = spark.createDataFrame(rows, "ticker string, date date, open double, high double, low double, close double, volume double, download_id long, fetched_at timestamp")
+    found = {tuple(r) for r in corporate_actions.weekly_bars(bars, actions).collect()}
+    assert found == {("A", DAY[0], 4.5, 7.0, 4.0, 5.0, 10.0, 1), ("A", DAY[7], 3.0, 6.0, 1.0, 5.5, None, 2), ("B", DAY[7], None, None, None, 2.0, 7.0, 1)}
+
+
 def test_audit_finds_wrong_adjustments(spark, actions):
     rows = [
         (DAY[1], "A", 100.0, 90.0, 1, at(8)), (DAY[1], "A", 50.0, 45.0, 2, at(20)), (DAY[1], "A", 50.0, 45.0, 2, at(20)),

@@ -55,6 +55,39 @@ def rebased_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
     return dated.select(*KEYS, "adj_close", _adjusted(F.col("close"), later).alias("rebased_close"))
 
 
+def weekly_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume per ticker and week on today's split basis.
+
+    The latest delivery of a day decides. Its prices are divided, and its volume
+    multiplied, by the splits after the day of the download; dividends are left
+    out. NaN and prices of 0 count as missing. ``week`` is a Monday, ``days`` the
+    number of days with a close; weeks without a close are left out.
+    """
+    prices = ["open", "high", "low", "close"]
+    decided = nan_to_null(decide_latest(bars.select(*KEYS, *prices, "volume", *ORDER)), [*prices, "volume"])
+    dated = decided.withColumn("fetched", _utc_day("fetched_at")).join(bounded_broadcast(ticker_events(actions)), "ticker", "left")
+    later = lambda e: (e["kind"] == "split") & (e["ex_date"] > F.col("fetched"))
+    traded = F.aggregate(F.filter("events", later), F.col("volume"), lambda v, e: v * e["value"])
+    daily = dated.select(
+        *KEYS,
+        *(_adjusted(F.when(F.col(c) != 0, F.col(c)), later).alias(c) for c in prices),
+        F.coalesce(traded, "volume").alias("volume"),
+    )
+
+    def dated_price(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct("date", c))
+
+    weekly = daily.groupBy("ticker", F.date_trunc("week", "date").cast("date").alias("week")).agg(
+        F.min(dated_price("open"))["open"].alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max(dated_price("close"))["close"].alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count("close").alias("days"),
+    )
+    return weekly.where("days > 0")
+
+
 def adjustment_conflicts(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Delivered bars that disagree with the reported events, one row per bar and ``problem``.
 

@@ -22,6 +22,11 @@ def rebased_price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.replace_table(rebased, "rebased_prices")
 
 
+def weekly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly open, high, low, close and volume of every ticker on one split basis."""
+    return corporate_actions.weekly_bars(inputs.bars(spark, tables_dir), _actions(spark, tables_dir))
+
+
 def corporate_action_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered bars that disagree with the reported splits and dividends."""
     return corporate_actions.adjustment_conflicts(inputs.bars(spark, tables_dir), _actions(spark, tables_dir))
