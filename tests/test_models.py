@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tickframe.operators import classifiers, clusters, datasets
+from tickframe.operators import classifiers, clusters, datasets, network
 
 
 def planted(spark, n=900, seed=0):
@@ -63,6 +63,31 @@ def test_network_history_and_predictions(spark):
     assert all((r.probability > 0.5) == (r.predicted == 1) for r in out)
 
 
+def test_network_learns_a_curved_border_in_few_passes(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(6000, 2))
+    rows = [(dt.date(2020, 1, 1) + dt.timedelta(days=i), "T", int(a * b > 0), [float(a), float(b)]) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "date date, ticker string, up int, pcs array<double>")
+    fit = classifiers.fit_network(df, max_epochs=12, iterations_per_round=1)
+    assert fit.history[fit.best_round - 1].val_score > 0.95
+    assert fit.history == classifiers.fit_network(df, max_epochs=12, iterations_per_round=1).history
+
+
+def test_network_slopes_match_differences_of_the_loss():
+    layers, rng = [3, 4, 3, 1], np.random.default_rng(2)
+    weights = network.first_weights(layers, 1).astype(float)
+    x = rng.normal(size=(20, 3))
+    y = (x[:, 0] > 0).astype(float)
+
+    def loss(w):
+        return network.loss_sum(network.layer_values(network.by_layer(w, layers), x)[-1][:, 0], y) / len(y)
+
+    training = network.Adam(layers, np.stack([weights, 0 * weights, 0 * weights]), 0, penalty=0.0)
+    training.step(x, y)
+    expected = [(loss(weights + e) - loss(weights - e)) / 2e-6 for e in np.eye(len(weights)) * 1e-6]
+    assert np.allclose(training.slopes, expected, atol=1e-7)
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(1)
     centres = np.array([[-10.0, 0.0], [0.0, 10.0], [10.0, 0.0]])
