@@ -11,6 +11,7 @@ import pytest
 
 from tickframe.operators import indicators, panel, quality, refresh
 from tickframe.plans import inputs
+from tickframe.plans.streams import bar_stream
 from tickframe.plans.stages import run_stages, stage_store
 from tickframe.sources import storage
 from tickframe.sources.snapshots import SnapshotTable
@@ -130,6 +131,15 @@ def test_streaming_panel_survives_restart(spark, small_tables, scratch_dir):
     pd.testing.assert_frame_equal(got, expected)
 
 
+def test_catching_up_writes_the_stored_panel_once(spark, small_tables, scratch_dir):
+    bars = spark.read.parquet(f"{small_tables}/bars.parquet")
+    bars.repartition(3).write.parquet(f"{scratch_dir}/bars.parquet")
+    store = f"{scratch_dir}/panel"
+    streams.start_price_panel(spark, bar_stream(spark, scratch_dir), store, f"{scratch_dir}/ckpt").awaitTermination()
+    assert SnapshotTable(spark, store).latest()["version"] == 1
+    assert streams.price_panel(store, spark).count() == panel.latest_prices(inputs.bars(spark, small_tables)).count()
+
+
 def test_streaming_features_equal_batch(spark, small_tables, scratch_dir):
     source = split_bar_files(spark, small_tables, f"{scratch_dir}/incoming")
     stream = streams.read_bar_stream(spark, source, recursive=True)

@@ -23,12 +23,14 @@ def bar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bar table: a folder of Parquet parts, or one Parquet file in ``tables_dir``.
 
     Spark's file source watches a folder, so a table kept as a single file is
-    streamed from its folder with a file-name filter.
+    streamed from its folder with a file-name filter. All files present form one
+    micro-batch: each micro-batch writes the months it touches again, and a file
+    can touch them all, so one per file would cost files times table size.
     """
     path = table_path(tables_dir, "bars")
     if os.path.isfile(path):
-        return streams.read_bar_stream(spark, tables_dir.rstrip("/"), file_glob=os.path.basename(path))
-    return streams.read_bar_stream(spark, path)
+        return streams.read_bar_stream(spark, tables_dir.rstrip("/"), file_glob=os.path.basename(path), files_per_trigger=None)
+    return streams.read_bar_stream(spark, path, files_per_trigger=None)
 
 
 def streaming_price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
