@@ -159,3 +159,14 @@ def test_window_operators_match_pandas(spark):
         np.testing.assert_allclose(vol[f"vol_{n}d"], expected, rtol=1e-9)
     change = frame(indicators.price_change(df))
     np.testing.assert_allclose(change["change"], pdf["adj_close"] - grouped.shift(1), rtol=1e-12)
+
+
+def test_feature_table_equals_the_single_indicators(spark):
+    rng = np.random.default_rng(8)
+    prices = [*(100 + rng.normal(size=150).cumsum()), 0.0, 0.0, *[7.0] * 70, *(2.0 ** np.arange(25)), *(50 + rng.normal(size=30).cumsum())]
+    df = series(spark, prices).unionByName(series(spark, prices[:9], "B"))
+    table = indicators.engineer_features(df)
+    assert "Window" not in table._jdf.queryExecution().executedPlan().toString()
+    single = indicators.macd(indicators.rsi(indicators.rolling_volatility(indicators.simple_returns(df)), 14))
+    expected = frame(single.select(*indicators.FEATURE_COLUMNS))
+    pd.testing.assert_frame_equal(frame(table), expected, check_exact=False, rtol=1e-9, atol=1e-14)
