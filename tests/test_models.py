@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tickframe.operators import classifiers, clusters, datasets, network
+from tickframe.plans.datasets import prepared
 
 
 def planted(spark, n=900, seed=0):
@@ -155,3 +156,8 @@ def test_ward_groups_equal_a_search_of_all_pairs():
         groups[b] += groups.pop(a)
     found = clusters.ward_groups(centres, sizes, 4)
     assert {tuple(sorted(g)) for g in groups} == {tuple(np.flatnonzero(found == k)) for k in range(4)}
+
+
+def test_prepared_rows_are_read_by_column(spark, small_tables):
+    labels = prepared(spark, small_tables).labelled.select("label")
+    assert "ReadSchema: struct<label:int>" in labels._jdf.queryExecution().executedPlan().toString()
