@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tickframe.operators import classifiers, clusters, datasets, network
+from tickframe.operators import classifiers, clusters, datasets, forest, network
 from tickframe.plans.datasets import prepared
 
 
@@ -53,6 +53,34 @@ def test_forest_beats_majority(spark):
     assert np.mean([r.prediction == r.label for r in scored]) > np.bincount(y).max() / len(y) + 0.2
 
 
+def test_splits_equal_a_search_of_all_borders():
+    rng, weights = np.random.default_rng(7), np.array([2.0, 0.5, 1.0])
+    counts = rng.integers(0, 4, (6, 1, 5, 3)).astype(float).repeat(2, axis=1)
+    counts[:, 1] = counts[:, 1, rng.permutation(5)]
+    counts[5, :, :, 1:] = 0  # one class only
+
+    def impurity(c):
+        c = c * weights
+        return c.sum() - (c**2).sum() / c.sum() if c.sum() else 0.0
+
+    candidates, bins, sides = forest.best_splits(counts, weights)
+    for node in range(5):
+        found = {(k, b): impurity(counts[node, k, : b + 1].sum(0)) + impurity(counts[node, k, b + 1 :].sum(0)) for k in (0, 1) for b in range(4)}
+        assert found[candidates[node], bins[node]] == pytest.approx(min(found.values()))
+        assert np.array_equal(sides[node, 0], counts[node, candidates[node], : bins[node] + 1].sum(0))
+    assert candidates[5] == forest.NO_SPLIT and np.array_equal(sides.sum(axis=1), counts[:, 0].sum(axis=1))
+
+
+def test_forest_repeats_and_bins_every_row(spark):
+    df, x, y = planted(spark)
+    train = datasets.with_class_weights(df)
+    found = [classifiers.fit_forest(train, "pcs", trees=9, max_depth=7) for _ in range(2)]
+    shares = [forest.class_shares(f, x) for f in found]
+    assert np.array_equal(*shares) and np.mean(shares[0].argmax(axis=1) == y) > 0.8
+    # No bin of an input is lost: every row's place among the borders is that of a plain count.
+    assert np.array_equal(forest.binned(x, found[0].borders)[:, 1], (x[:, 1, None] > found[0].borders[1]).sum(axis=1))
+
+
 def test_network_history_and_predictions(spark):
     df, _, _ = planted(spark, n=600)
     rows = df.withColumn("up", (df.label == 2).cast("int"))
