@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickframe.operators import classifiers, clusters, datasets, forest, network
@@ -81,6 +82,15 @@ def test_forest_repeats_and_bins_every_row(spark):
     assert np.array_equal(forest.binned(x, found[0].borders)[:, 1], (x[:, 1, None] > found[0].borders[1]).sum(axis=1))
 
 
+def test_network_blocks_keep_every_row():
+    rows = {"_x": [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]], "_y": [0.0, 1.0, 1.0], "_fits": [True, False, True]}
+    batch = pa.RecordBatch.from_pydict(rows, pa.schema({"_x": pa.list_(pa.float32()), "_y": pa.float32(), "_fits": pa.bool_()}))
+    packed = list(classifiers._pack(iter([batch])))
+    ((x, y),) = classifiers._blocks(packed, 2)
+    ((val_x, val_y),) = classifiers._blocks(packed, 2, "val_x", "val_y")
+    assert x.tolist() == [[1, 2], [5, 6]] and y.tolist() == [0, 1] and val_x.tolist() == [[3, 4]] and val_y.tolist() == [1]
+
+
 def test_network_history_and_predictions(spark):
     df, _, _ = planted(spark, n=600)
     rows = df.withColumn("up", (df.label == 2).cast("int"))
