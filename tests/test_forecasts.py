@@ -34,6 +34,7 @@ def test_drift_matches_a_plain_count(spark):
 
 def test_peers_match_pandas(spark, monkeypatch):
     monkeypatch.setattr(peers, "BLOCK_TICKERS", 4)
+    monkeypatch.setattr(peers, "SLICE_TICKERS", 2)
     rng = np.random.default_rng(2)
     common = rng.normal(size=200)
     table = pd.DataFrame({f"T{i}": common * (i % 4) + rng.normal(size=200) for i in range(11)})
@@ -53,6 +54,12 @@ def test_peers_match_pandas(spark, monkeypatch):
     assert {r.ticker for r in found} == set(expected)
 
 
+def test_copies_of_a_series_do_not_grow_with_the_tickers():
+    # Every series is sent once per block.
+    assert peers.block_count(0) == 1 and peers.block_count(1_001) == 3
+    assert peers.block_count(30_000) == peers.block_count(180_000) == 16
+
+
 def test_sampled_silhouette_with_all_probes_is_the_exact_one(spark):
     rng = np.random.default_rng(6)
     rows = [([float(v) for v in rng.normal(3 * (i % 3), 1, 2)], i % 3) for i in range(90)] + [([50.0, 50.0], 9)]
