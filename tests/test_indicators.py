@@ -172,9 +172,9 @@ def test_feature_table_equals_the_single_indicators(spark):
     pd.testing.assert_frame_equal(frame(table), expected, check_exact=False, rtol=1e-9, atol=1e-14)
 
 
-def test_features_are_computed_on_arrow_tables(spark):
-    prices = spark.createDataFrame([(dt.date(2024, 1, 2), "A", 1.0), (dt.date(2024, 1, 1), "A", 2.0)], "date date, ticker string, adj_close double")
-    found = indicators.engineer_features(prices)
+def test_continued_features_are_computed_on_arrow_tables(spark):
+    prices = spark.createDataFrame([(dt.date(2024, 1, 2), "A", 1.0, D0), (dt.date(2024, 1, 1), "A", 2.0, D0)], "date date, ticker string, adj_close double, since date")
+    found = indicators.continued_features(prices)
     # No conversion to pandas and back for every ticker.
     assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
     assert [(r.adj_close, r.ret_1d, r.ret_2d) for r in found.collect()] == [(2.0, None, None), (1.0, -0.5, None)]
