@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tickframe.operators import classifiers, clusters, datasets, forest, network
+from tickframe.operators import classifiers, clusters, datasets, forest, kmeans, network
 from tickframe.plans.datasets import prepared
 
 
@@ -139,6 +139,27 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert all(labelled[i] == truth[i] for i in range(600))
 
 
+@pytest.mark.parametrize("k", [4, 40])
+def test_kmeans_makes_the_steps_of_full_passes(spark, monkeypatch, k):
+    rng = np.random.default_rng(8)
+    pts = rng.normal(size=(4000, 2)).astype(np.float32).astype(float)
+    pts[:6] += 60.0  # a few far rows, whose centre moves most
+    df = spark.createDataFrame([(p.tolist(),) for p in pts], "pcs array<double>").repartition(3)
+    expected, steps = pts[:k], 0
+    while steps < 60:
+        label = ((pts[:, None] - expected[None]) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.stack([pts[label == c].mean(axis=0) if (label == c).any() else expected[c] for c in range(k)])
+        moved, expected, steps = np.sqrt(((means - expected) ** 2).sum(axis=1).max()), means, steps + 1
+        if moved <= 1e-6:
+            break
+    passes, one_pass = [], kmeans._pass
+    monkeypatch.setattr(kmeans, "_pass", lambda *args: passes.append(1) or one_pass(*args))
+    found = kmeans.fit(df, "pcs", pts[:k], 60, 1e-6)
+    assert np.allclose(found.centres, expected, atol=1e-9) and found.sizes.tolist() == np.bincount(label, minlength=k).tolist()
+    assert found.inertia == pytest.approx(((pts - expected[label]) ** 2).sum())
+    assert len(passes) < steps if k == 4 else len(passes) == steps
+
+
 def test_elbow_on_spark(spark):
     curve = spark.createDataFrame([(k, float(v)) for k, v in zip(range(2, 7), [100, 90, 40, 35, 33])], "k int, inertia double")
     out = {r.k: (r.drop, r.chosen) for r in clusters.elbow(curve).collect()}
